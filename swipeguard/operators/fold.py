@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from swipeguard.functions.geo import MAX_SPEED_KM_S, great_circle_km_scalar
+from swipeguard.session import checkpoint_root
 
 # Fold input columns.  The payment: card, chunk, arrival number, epoch
 # seconds, postcode and coordinates.  The incoming position of its chunk:
@@ -180,6 +181,7 @@ def fold_cards(
         )
 
     # The rows feed several passes below; materialise them once.
+    checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint()
     counts = rows.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_min_seq"), F.max("seq").alias("_max_seq")

@@ -11,22 +11,26 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def join_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    on,
-    how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join a dimension, broadcasting it only after its size is checked.
-
-    The row count is taken first (a small job over the dimension alone); a
-    dimension over ``max_rows`` is joined with an ordinary shuffle join, and
-    adaptive execution may still broadcast it if it turns out small.
+class SizedDimension:
+    """A dimension whose row count has been checked once.
+
+    ``df`` carries a broadcast hint when the count is within ``max_rows``;
+    otherwise joins against it shuffle (and adaptive execution may still
+    switch to a broadcast at run time).
     """
-    if dim.count() <= max_rows:
-        return facts.join(F.broadcast(dim), on, how)
-    return facts.join(dim, on, how)
+
+    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
+        self.rows = df.count()
+        self.broadcastable = self.rows <= max_rows
+        self.df = df
+
+    def join(self, facts: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
+        """Join ``dim`` (derived from ``self.df`` by projection) to ``facts``."""
+        return facts.join(F.broadcast(dim) if self.broadcastable else dim, on, how)
+
+
+def sized(dim) -> SizedDimension:
+    return dim if isinstance(dim, SizedDimension) else SizedDimension(dim)
 
 
 def enrich_thresholds(payments: DataFrame, profile: DataFrame) -> DataFrame:
@@ -55,12 +59,17 @@ def enrich_last_position(payments: DataFrame, profile: DataFrame) -> DataFrame:
     return payments.join(p, "card_id", "left")
 
 
-def geocode(rows: DataFrame, postcodes: DataFrame, column: str = "postcode", prefix: str = "") -> DataFrame:
-    """Add ``{prefix}lat`` and ``{prefix}lon`` by exact postcode text."""
-    dim = postcodes.select(
+def geocode(rows: DataFrame, postcodes, column: str = "postcode", prefix: str = "") -> DataFrame:
+    """Add ``{prefix}lat`` and ``{prefix}lon`` by exact postcode text.
+
+    ``postcodes`` is the postcode dimension, or a ``SizedDimension`` of it
+    so that several lookups share one size check.
+    """
+    dims = sized(postcodes)
+    dim = dims.df.select(
         F.col("postcode").alias(f"_{prefix}pc"),
         F.col("lat").alias(f"{prefix}lat"),
         F.col("lon").alias(f"{prefix}lon"),
     )
-    joined = join_dimension(rows, dim, rows[column] == dim[f"_{prefix}pc"], "left")
+    joined = dims.join(rows, dim, rows[column] == dim[f"_{prefix}pc"], "left")
     return joined.drop(f"_{prefix}pc")

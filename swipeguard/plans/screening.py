@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from swipeguard.functions.geo import MAX_SPEED_KM_S, great_circle_km, speed_km_s
 from swipeguard.functions.text import transaction_key_text
 from swipeguard.operators.fold import CHUNK_ROWS, fold_cards
-from swipeguard.operators.lookups import enrich_last_position, enrich_thresholds, geocode
+from swipeguard.operators.lookups import enrich_last_position, enrich_thresholds, geocode, sized
 from swipeguard.operators.rules import (
     MIN_SCORE,
     REASON_SPEED,
@@ -66,6 +66,7 @@ def screen_payments(
     (0 when missing) and ``speed`` (null where the travel rule was not
     reached).
     """
+    postcodes = sized(postcodes)
     prof = profile_positions(profile, postcodes)
     # ``has a position`` means the card has a profile row.
     e = payments.join(prof.withColumn("_has", F.lit(True)), "card_id", "left").select(
@@ -105,6 +106,7 @@ def screen_payments(
 
 def stateless_speed(rows: DataFrame, postcodes: DataFrame) -> DataFrame:
     """Speed from the stored position only (``last_postcode``, ``last_ts``)."""
+    postcodes = sized(postcodes)
     g = geocode(geocode(rows, postcodes, "postcode"), postcodes, "last_postcode", prefix="last_")
     distance = great_circle_km(F.col("last_lat"), F.col("last_lon"), F.col("lat"), F.col("lon"))
     elapsed = F.abs(F.unix_seconds("transaction_ts") - F.unix_seconds("last_ts"))

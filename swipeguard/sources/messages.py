@@ -53,22 +53,38 @@ def _present(c: Column) -> Column:
 
 
 def with_decoded_fields(messages: DataFrame) -> DataFrame:
-    """Add the decoded fields ``_m``, typed values and ``error_class``."""
-    parsed = messages.withColumn(
-        "_is_object", F.json_object_keys(F.col("value")).isNotNull()
-    ).withColumn("_m", F.from_json(F.col("value"), MESSAGE_FIELDS))
+    """Messages with the decoded payment fields and ``error_class`` added.
+
+    Each message is parsed once.  The decoded values are packed into one
+    struct and unpacked through ``inline``: a filter on ``error_class``
+    placed after this cannot be pushed beneath the generator, so the
+    optimizer does not copy the JSON parse into the filter once per field.
+    """
+    parsed = messages.select(
+        "*",
+        F.json_object_keys(F.col("value")).isNotNull().alias("_is_object"),
+        F.from_json(F.col("value"), MESSAGE_FIELDS).alias("_m"),
+    )
     amount = parse_decimal(F.col("_m.amount"))
     ts = parse_day_first(F.col("_m.transaction_dt"))
-    typed = parsed.withColumn("_amount", amount).withColumn("_ts", ts)
     error_class = (
         F.when(~F.col("_is_object"), F.lit(NOT_OBJECT))
         .when(~_present(F.col("_m.card_id")), F.lit(NO_CARD))
         .when(~_present(F.col("_m.pos_id")), F.lit(NO_TERMINAL))
-        .when(F.col("_amount").isNull(), F.lit(BAD_AMOUNT))
-        .when(F.col("_ts").isNull(), F.lit(BAD_TIME))
+        .when(amount.isNull(), F.lit(BAD_AMOUNT))
+        .when(ts.isNull(), F.lit(BAD_TIME))
         .otherwise(F.lit(OK))
     )
-    return typed.withColumn("error_class", error_class)
+    decoded = F.struct(
+        F.col("_m.card_id").alias("_card_id"),
+        F.col("_m.member_id").alias("_member_id"),
+        amount.alias("_amount"),
+        F.col("_m.postcode").alias("_postcode"),
+        F.col("_m.pos_id").alias("_pos_id"),
+        ts.alias("_ts"),
+        error_class.alias("error_class"),
+    )
+    return parsed.select(*messages.columns, F.inline(F.array(decoded)))
 
 
 def decode_payments(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -80,11 +96,11 @@ def decode_payments(messages: DataFrame, keep: list[str] | None = None) -> DataF
     decoded = with_decoded_fields(messages).where(F.col("error_class") == F.lit(OK))
     return decoded.select(
         F.col("seq"),
-        F.col("_m.card_id").alias("card_id"),
-        F.col("_m.member_id").alias("member_id"),
+        F.col("_card_id").alias("card_id"),
+        F.col("_member_id").alias("member_id"),
         F.col("_amount").alias("amount"),
-        F.col("_m.postcode").alias("postcode"),
-        F.col("_m.pos_id").alias("pos_id"),
+        F.col("_postcode").alias("postcode"),
+        F.col("_pos_id").alias("pos_id"),
         F.col("_ts").alias("transaction_ts"),
         *extra,
     )
