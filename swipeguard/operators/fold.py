@@ -63,9 +63,44 @@ def _num(v):
     return v
 
 
+def travel_step(position, pc, ts_s, lat, lon, max_speed: float):
+    """Judge one payment against a position; returns (speed, genuine, position).
+
+    ``position`` is (has, postcode, epoch seconds, lat, lon) or None.  The
+    speed is 0 with no position or no position time, an unknown or null
+    postcode on either side, or the same postcode text; otherwise distance
+    over absolute elapsed whole seconds (+infinity for a positive distance
+    in 0 s).  A genuine payment becomes the new position, even with an
+    unknown or null postcode and even when it is earlier in time.
+    """
+    speed = 0.0
+    if position is not None:
+        has, s_pc, s_ts, s_lat, s_lon = position
+        if (
+            has and s_ts is not None and pc is not None and s_pc is not None and pc != s_pc
+            and lat is not None and lon is not None and s_lat is not None and s_lon is not None
+        ):
+            d = great_circle_km_scalar(s_lat, s_lon, lat, lon)
+            elapsed = abs(int(ts_s) - int(s_ts))
+            if elapsed == 0:
+                speed = _INF if d > 0 else 0.0
+            else:
+                speed = d / elapsed
+    genuine = not (speed > max_speed)
+    if genuine:
+        position = (True, pc, int(ts_s), lat, lon)
+    return speed, genuine, position
+
+
+def start_position(has, pc, ts_s, lat, lon):
+    """A position tuple from (possibly missing) column values."""
+    t = _num(ts_s)
+    return (bool(has), _text(pc), None if t is None else int(t), _num(lat), _num(lon))
+
+
 def _fold_batches(batches: Iterator[pd.DataFrame], max_speed: float) -> Iterator[pd.DataFrame]:
     current = None
-    has, s_pc, s_ts, s_lat, s_lon = False, None, None, None, None
+    position = None
     for pdf in batches:
         n = len(pdf)
         if n == 0:
@@ -87,29 +122,10 @@ def _fold_batches(batches: Iterator[pd.DataFrame], max_speed: float) -> Iterator
             key = (card[i], chunk[i])
             if key != current:
                 current = key
-                has = bool(i_has[i])
-                s_pc = _text(i_pc[i])
-                t = _num(i_ts[i])
-                s_ts = None if t is None else int(t)
-                s_lat, s_lon = _num(i_lat[i]), _num(i_lon[i])
-            speed = 0.0
-            pc = pcs[i]
-            if (
-                has and s_ts is not None and pc is not None and s_pc is not None
-                and pc != s_pc and lats[i] is not None and lons[i] is not None
-                and s_lat is not None and s_lon is not None
-            ):
-                d = great_circle_km_scalar(s_lat, s_lon, lats[i], lons[i])
-                elapsed = abs(int(ts[i]) - s_ts)
-                if elapsed == 0:
-                    speed = _INF if d > 0 else 0.0
-                else:
-                    speed = d / elapsed
-            ok = not (speed > max_speed)
-            genuine[i] = ok
-            speeds[i] = speed
-            if ok:
-                has, s_pc, s_ts, s_lat, s_lon = True, pc, int(ts[i]), lats[i], lons[i]
+                position = start_position(i_has[i], i_pc[i], i_ts[i], i_lat[i], i_lon[i])
+            speeds[i], genuine[i], position = travel_step(
+                position, pcs[i], ts[i], lats[i], lons[i], max_speed
+            )
         out = pdf.copy()
         out["genuine"] = genuine
         out["speed"] = speeds
