@@ -199,6 +199,11 @@ def fold_cards(
     # The rows feed several passes below; materialise them once.
     checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint()
+    if rows.count() <= chunk_rows:
+        # No card can exceed the chunk size.
+        return fold_in_order(rows.withColumn("chunk", F.lit(0).cast("long")), max_speed).drop(
+            "chunk", *POSITION_FIELDS
+        )
     counts = rows.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_min_seq"), F.max("seq").alias("_max_seq")
     )

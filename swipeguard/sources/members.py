@@ -120,14 +120,15 @@ def import_jdbc_table(
 def text_suffix_predicates(column: str, n_digits: int = 10) -> list[str]:
     """Predicates splitting a table by the last character of a text id.
 
-    One predicate per decimal digit plus one for every other value (null,
-    empty or a non-digit ending), so each row is read exactly once.
+    ``column`` is the column expression as the database must see it
+    (quoted where the database folds case, cast to a character type where
+    text is stored as a large object).  One predicate per decimal digit plus one for
+    every other value (null, empty or a non-digit ending), so each row is
+    read exactly once.
     """
-    last = f"SUBSTR({column}, LENGTH({column}), 1)"
+    last = f"CASE WHEN LENGTH({column}) > 0 THEN SUBSTR({column}, LENGTH({column}), 1) ELSE '' END"
     digits = [str(d) for d in range(n_digits)]
-    preds = [f"LENGTH({column}) > 0 AND {last} = '{d}'" for d in digits]
+    preds = [f"{last} = '{d}'" for d in digits]
     listed = ", ".join(f"'{d}'" for d in digits)
-    preds.append(
-        f"{column} IS NULL OR LENGTH({column}) = 0 OR {last} NOT IN ({listed})"
-    )
+    preds.append(f"{column} IS NULL OR {last} NOT IN ({listed})")
     return preds

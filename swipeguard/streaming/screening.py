@@ -225,13 +225,14 @@ def moved_profile_view(profile: DataFrame, verdicts: DataFrame) -> DataFrame:
 MESSAGE_TABLE_GLOB = "pos_messages.parquet"
 
 
-def stream_screening(spark: SparkSession, folder: str) -> DataFrame:
-    """Screen the message table of ``folder`` as a stream and return the verdicts.
+def screen_folder_as_stream(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """Run the screening stream over the message table of ``folder``.
 
     Writes the starting profile and postcode snapshots, runs the stream to
-    the end of the available messages, and publishes ``pos_verdicts``,
+    the end of the available messages, publishes ``pos_verdicts``,
     ``pos_rejects``, ``card_transactions`` (ledger with streamed payments)
-    and ``look_up_table`` (positions moved) as views.
+    and ``look_up_table`` (positions moved) as views, and returns the
+    verdicts with the output folder of the run.
     """
     from swipeguard.plans.geography import postcode_table_load
     from swipeguard.plans.profile import profile_upsert
@@ -250,4 +251,31 @@ def stream_screening(spark: SparkSession, folder: str) -> DataFrame:
     read_reject_log(spark, out).createOrReplaceTempView("pos_rejects")
     ledger_view(spark, folder, verdicts).createOrReplaceTempView("card_transactions")
     moved_profile_view(profile, verdicts).createOrReplaceTempView("look_up_table")
-    return verdicts
+    return verdicts, out
+
+
+def stream_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """Screen the message table of ``folder`` as a stream; the verdicts."""
+    return screen_folder_as_stream(spark, folder)[0]
+
+
+def refresh_between_runs(
+    spark: SparkSession, folder: str, profile: DataFrame, verdicts: DataFrame, root: str
+) -> DataFrame:
+    """A refreshed profile snapshot for the next run of a stopped stream.
+
+    Limits, scores and member details are rebuilt from the ledger that now
+    holds the streamed verdicts, with member tables read afresh.  The
+    positions in it matter only for cards the stream has never moved: a
+    card the stream moved keeps its position from the stream's own state
+    when the query restarts from its checkpoint.
+    """
+    from swipeguard.plans.profile import profile_inputs
+    from swipeguard.plans.refresh import refresh_profiles
+    from swipeguard.sources.snapshots import write_snapshot
+
+    members, scores = profile_inputs(Tables(spark, folder))
+    ledger = ledger_view(spark, folder, verdicts)
+    moved = move_positions(profile, verdicts)
+    path = write_snapshot(refresh_profiles(ledger, moved, members, scores), root, "look_up_table")
+    return spark.read.parquet(path)
