@@ -137,3 +137,36 @@ def unknown_postcode_usage(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("n_history"), F.lit(0)).cast("bigint").alias("n_history"),
         F.coalesce(F.col("n_stream"), F.lit(0)).cast("bigint").alias("n_stream"),
     )
+
+
+# -- the same loads in plain SQL (DuckDB dialect), for checking ---------------
+
+_TYPED_POSTCODE_LINES_SQL = r"""
+SELECT line_no, postcode, lat, lon, city, state_name, post_id,
+       lat IS NOT NULL AND lon IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AS valid
+FROM (
+  SELECT line_no, postcode,
+         CASE WHEN regexp_full_match(trim(NULLIF(lat, '\N')), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+               AND isfinite(TRY_CAST(trim(NULLIF(lat, '\N')) AS DOUBLE))
+              THEN TRY_CAST(trim(NULLIF(lat, '\N')) AS DOUBLE) END AS lat,
+         CASE WHEN regexp_full_match(trim(NULLIF(lon, '\N')), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+               AND isfinite(TRY_CAST(trim(NULLIF(lon, '\N')) AS DOUBLE))
+              THEN TRY_CAST(trim(NULLIF(lon, '\N')) AS DOUBLE) END AS lon,
+         NULLIF(city, '\N') AS city, NULLIF(state_name, '\N') AS state_name, NULLIF(post_id, '\N') AS post_id
+  FROM postcode_geo
+)
+"""
+
+POSTCODE_TABLE_LOAD_SQL = f"""
+SELECT postcode, lat, lon, city, state_name, post_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY postcode ORDER BY line_no DESC) AS rn
+  FROM ({_TYPED_POSTCODE_LINES_SQL}) WHERE valid
+) WHERE rn = 1
+"""
+
+POSTCODE_CONFLICTS_SQL = f"""
+SELECT postcode, count(*) AS n_lines, count(*) FILTER (WHERE valid) AS n_valid,
+       count(DISTINCT CASE WHEN valid THEN (lat, lon) END) AS n_coords,
+       max(CASE WHEN valid THEN line_no END) AS winning_line
+FROM ({_TYPED_POSTCODE_LINES_SQL}) GROUP BY postcode HAVING count(*) >= 2
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swipeguard.functions.text import null_marker_to_null, parse_decimal, parse_transaction_time
 from swipeguard.operators.ranking import genuine_filter, is_genuine
-from swipeguard.plans.ledger import build_ledger, history
+from swipeguard.plans.ledger import HISTORY_AND_LEDGER_CTES, PARSED_HISTORY_SQL, build_ledger, history
 from swipeguard.sources.history import FRAUD, HISTORY_TEXT_FIELDS, is_missing_text
 from swipeguard.sources.members import scan_card_members
 from swipeguard.sources.tables import Tables
@@ -149,3 +149,56 @@ def amount_percentiles(genuine: DataFrame, accuracy: int = 100_000) -> DataFrame
 
 def approx_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return amount_percentiles(genuine_filter(_ledger(spark, folder)))
+
+
+# -- the same reports in plain SQL (DuckDB dialect), for checking -------------
+
+CARD_ACTIVITY_SUMMARY_SQL = f"""
+WITH {HISTORY_AND_LEDGER_CTES}
+SELECT card_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE status = 'GENUINE') AS n_genuine,
+       count(*) FILTER (WHERE status = 'FRAUD') AS n_fraud,
+       COALESCE(sum(amount) FILTER (WHERE status = 'GENUINE'), 0) AS genuine_amount,
+       min(transaction_ts) AS first_ts, max(transaction_ts) AS last_ts
+FROM ledger GROUP BY card_id
+"""
+
+FRAUD_RATE_BY_POSTCODE_SQL = f"""
+WITH {HISTORY_AND_LEDGER_CTES}
+SELECT postcode, count(*) AS n, count(*) FILTER (WHERE status = 'FRAUD') AS n_fraud,
+       count(*) FILTER (WHERE status = 'FRAUD') / count(*) AS fraud_rate
+FROM ledger WHERE postcode IS NOT NULL AND status IN ('GENUINE', 'FRAUD') GROUP BY postcode
+"""
+
+FRAUD_BY_HOUR_OF_DAY_SQL = f"""
+WITH {HISTORY_AND_LEDGER_CTES}
+SELECT CAST(hour(transaction_ts) AS INTEGER) AS hour, count(*) AS n,
+       count(*) FILTER (WHERE status = 'FRAUD') AS n_fraud
+FROM ledger WHERE status IN ('GENUINE', 'FRAUD') GROUP BY 1
+"""
+
+GENUINE_AMOUNT_STATS_SQL = f"""
+WITH {HISTORY_AND_LEDGER_CTES}
+SELECT card_id, count(amount) AS n, avg(amount) AS mean, stddev_pop(amount) AS std_pop,
+       min(amount) AS min_amount, max(amount) AS max_amount
+FROM ledger WHERE status = 'GENUINE' GROUP BY card_id
+"""
+
+DUPLICATE_TRANSACTION_KEYS_SQL = f"""
+WITH history AS ({PARSED_HISTORY_SQL})
+SELECT card_id, pos_id, transaction_ts, count(*) AS n_lines,
+       count(DISTINCT (member_id, amount, postcode, status)) AS n_versions,
+       min(line_no) AS first_line, max(line_no) AS last_line
+FROM history
+WHERE card_id IS NOT NULL AND pos_id IS NOT NULL AND transaction_ts IS NOT NULL
+GROUP BY card_id, pos_id, transaction_ts HAVING count(*) >= 2
+"""
+
+SPEND_BY_MEMBER_COUNTRY_SQL = f"""
+WITH {HISTORY_AND_LEDGER_CTES},
+country AS (SELECT card_id, min(country) AS country FROM card_members GROUP BY card_id)
+SELECT COALESCE(c.country, 'unknown') AS country, count(DISTINCT l.card_id) AS n_cards,
+       count(*) AS n_payments, sum(l.amount) AS amount
+FROM ledger l LEFT JOIN country c USING (card_id)
+WHERE l.status = 'GENUINE' GROUP BY 1
+"""

@@ -42,7 +42,7 @@ def message_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of byte-identical messages delivered more than once."""
-    m = Tables(spark, folder).pos_messages
+    m = Tables(spark, folder).pos_messages.where(F.col("value").isNotNull())
     return (
         m.groupBy("value")
         .agg(
@@ -65,3 +65,12 @@ def arrival_delays(spark: SparkSession, folder: str, threshold_s: int = DELAY_TH
     return p.select("seq", "card_id", "transaction_ts", delay.alias("delay_s")).where(
         F.col("delay_s") > F.lit(threshold_s)
     )
+
+
+# -- the same report in plain SQL (DuckDB dialect), for checking --------------
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS n_deliveries,
+       CAST(floor(epoch(max(received_at))) - floor(epoch(min(received_at))) AS BIGINT) AS span_s
+FROM pos_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
+"""

@@ -139,3 +139,57 @@ def ledger_bulk_load(spark: SparkSession, folder: str, target_root: str | None =
     quarantine_path = write_snapshot(quarantined_lines(parsed), root, "card_transactions_quarantine")
     publish_table(spark, "card_transactions_quarantine", quarantine_path)
     return publish_table(spark, "card_transactions", ledger_path)
+
+
+# -- the same typing and ledger in plain SQL (DuckDB dialect), for checking ----
+
+# History lines typed as ``scan_history`` types them, from the raw table.
+PARSED_HISTORY_SQL = r"""
+SELECT line_no,
+       NULLIF(card_id, '\N') AS card_id,
+       NULLIF(member_id, '\N') AS member_id,
+       CASE WHEN regexp_full_match(trim(NULLIF(amount, '\N')),
+                                   '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             AND isfinite(TRY_CAST(trim(NULLIF(amount, '\N')) AS DOUBLE))
+            THEN TRY_CAST(trim(NULLIF(amount, '\N')) AS DOUBLE) END AS amount,
+       NULLIF(postcode, '\N') AS postcode,
+       NULLIF(pos_id, '\N') AS pos_id,
+       COALESCE(
+         CASE WHEN regexp_full_match(transaction_dt, '[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(transaction_dt, '%d-%m-%Y %H:%M:%S') END,
+         CASE WHEN regexp_full_match(transaction_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(transaction_dt, '%Y-%m-%d %H:%M:%S') END
+       ) AS transaction_ts,
+       NULLIF(status, '\N') AS status
+FROM card_history
+"""
+
+# The ledger over a ``history`` relation typed as above.
+LEDGER_FROM_HISTORY_SQL = """
+SELECT card_id || '~' || pos_id || '~' || strftime(transaction_ts, '%Y-%m-%d %H:%M:%S') AS row_key,
+       card_id, pos_id, transaction_ts, member_id, amount, postcode, status, line_no AS seq
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY card_id, pos_id, transaction_ts ORDER BY line_no DESC) AS rn
+  FROM history
+  WHERE card_id IS NOT NULL AND pos_id IS NOT NULL AND transaction_ts IS NOT NULL
+)
+WHERE rn = 1
+"""
+
+HISTORY_AND_LEDGER_CTES = f"history AS ({PARSED_HISTORY_SQL}), ledger AS ({LEDGER_FROM_HISTORY_SQL})"
+
+HISTORY_SCAN_SQL = PARSED_HISTORY_SQL
+
+LEDGER_BULK_LOAD_SQL = f"WITH {HISTORY_AND_LEDGER_CTES} SELECT * FROM ledger"
+
+LATEST_PER_KEY_SQL = """
+WITH history AS ({history})
+SELECT card_id, pos_id, transaction_ts, line_no, member_id, amount, postcode, status, n_lines
+FROM (
+  SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY card_id, pos_id, transaction_ts) AS n_lines
+  FROM history
+  WHERE card_id IS NOT NULL AND pos_id IS NOT NULL AND transaction_ts IS NOT NULL
+  WINDOW w AS (PARTITION BY card_id, pos_id, transaction_ts ORDER BY line_no DESC)
+)
+WHERE rn = 1
+""".format(history=PARSED_HISTORY_SQL)

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from swipeguard.functions.text import parse_transaction_time
 from swipeguard.operators.limits import SIGMAS, control_limit
 from swipeguard.operators.ranking import RECENT_DEPTH, genuine_filter, top_recent
-from swipeguard.plans.ledger import build_ledger, history
+from swipeguard.plans.ledger import (
+    HISTORY_AND_LEDGER_CTES,
+    LEDGER_FROM_HISTORY_SQL,
+    PARSED_HISTORY_SQL,
+    build_ledger,
+    history,
+)
 from swipeguard.session import checkpoint_root
 from swipeguard.sources.members import scan_card_members, scan_member_scores
 from swipeguard.sources.snapshots import publish_table, write_snapshot
@@ -207,3 +213,66 @@ def profile_upsert(spark: SparkSession, folder: str, target_root: str | None = N
 def profile_change_report(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     return profile_changes(read_profile_table(tables.lookup_snapshot), card_profile(spark, folder))
+
+
+# -- the same build in plain SQL (DuckDB dialect), for checking ----------------
+
+_PROFILE_FROM_LEDGER_SQL = """
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY card_id ORDER BY transaction_ts DESC, amount DESC NULLS LAST) AS ranking
+  FROM ledger WHERE status = 'GENUINE' AND transaction_ts IS NOT NULL
+),
+lim AS (
+  SELECT card_id, avg(amount) + 3 * stddev_pop(amount) AS ucl FROM ranked WHERE ranking <= 10 GROUP BY card_id
+),
+first_row AS (
+  SELECT card_id, postcode, member_id, transaction_ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY postcode NULLS LAST, member_id NULLS LAST) AS rn
+    FROM ranked WHERE ranking = 1
+  ) WHERE rn = 1
+),
+scores AS (SELECT member_id, CAST(min(score) AS INTEGER) AS score FROM member_scores GROUP BY member_id),
+detail AS (
+  SELECT f.card_id, m.card_purchase_dt, m.member_joining_dt, m.country, m.city,
+         row_number() OVER (
+           PARTITION BY f.card_id
+           ORDER BY (m.card_id = f.card_id) DESC, m.card_id, m.card_purchase_dt NULLS LAST,
+                    m.country NULLS LAST, m.city NULLS LAST, m.member_joining_dt NULLS LAST
+         ) AS rn
+  FROM first_row f JOIN card_members m ON m.member_id = f.member_id
+),
+profile AS (
+  SELECT f.card_id, d.card_purchase_dt, f.transaction_ts, f.member_id, d.member_joining_dt,
+         d.country, d.city, l.ucl, f.postcode, s.score
+  FROM first_row f
+  JOIN lim l ON l.card_id = f.card_id
+  JOIN scores s ON s.member_id = f.member_id
+  JOIN detail d ON d.card_id = f.card_id AND d.rn = 1
+)
+"""
+
+CARD_PROFILE_SQL = f"WITH {HISTORY_AND_LEDGER_CTES}, {_PROFILE_FROM_LEDGER_SQL} SELECT * FROM profile"
+
+CARD_PROFILE_AS_OF_SQL = (
+    f"WITH history AS ({PARSED_HISTORY_SQL}), full_ledger AS ({LEDGER_FROM_HISTORY_SQL}), "
+    "ledger AS (SELECT * FROM full_ledger WHERE transaction_ts < TIMESTAMP '2024-01-01 00:00:00'), "
+    f"{_PROFILE_FROM_LEDGER_SQL} SELECT * FROM profile"
+)
+
+PROFILE_UPSERT_SQL = f"""
+WITH {HISTORY_AND_LEDGER_CTES}, {_PROFILE_FROM_LEDGER_SQL},
+old AS (
+  SELECT card_id, card_purchase_dt,
+         COALESCE(
+           CASE WHEN regexp_full_match(transaction_dt, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                THEN try_strptime(transaction_dt, '%d-%m-%Y %H:%M:%S') END,
+           CASE WHEN regexp_full_match(transaction_dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                THEN try_strptime(transaction_dt, '%Y-%m-%d %H:%M:%S') END
+         ) AS transaction_ts,
+         member_id, member_joining_dt, country, city, ucl, postcode, score
+  FROM lookup_snapshot
+)
+SELECT * FROM profile
+UNION ALL
+SELECT * FROM old WHERE card_id NOT IN (SELECT card_id FROM profile)
+"""
