@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from swipeguard.operators.ordered import rank_in_order
 from swipeguard.sources.history import GENUINE
 
 GENUINE_COLUMNS = ["row_key", "card_id", "member_id", "amount", "transaction_ts", "postcode"]
@@ -31,16 +32,22 @@ def genuine_filter(ledger: DataFrame) -> DataFrame:
 
 
 def recency_window(partition: str = "card_id") -> Window:
-    return Window.partitionBy(partition).orderBy(
-        F.col("transaction_ts").desc(), F.col("amount").desc_nulls_last()
-    )
+    return Window.partitionBy(partition).orderBy(*recency_order())
+
+
+def recency_order() -> list[Column]:
+    return [F.col("transaction_ts").desc(), F.col("amount").desc_nulls_last()]
 
 
 def recency_rank(genuine: DataFrame) -> DataFrame:
-    """Every genuine row with its recency rank within its card (1 = latest)."""
-    return (
-        genuine.where(F.col("transaction_ts").isNotNull())
-        .withColumn("ranking", F.rank().over(recency_window()))
+    """Every genuine row with its recency rank within its card (1 = latest).
+
+    Ranking every row needs each card's full order; the rows are split into
+    ordered segments so a card with a large share of all rows is ranked by
+    many tasks (see ``operators.ordered``).
+    """
+    return rank_in_order(
+        genuine.where(F.col("transaction_ts").isNotNull()), "card_id", recency_order(), "ranking"
     )
 
 
@@ -51,7 +58,10 @@ def top_recent(genuine: DataFrame, n: int = RECENT_DEPTH) -> DataFrame:
     per-group limit on both sides of the shuffle, so no card ships more
     than its top rows, however many payments it has.
     """
-    return recency_rank(genuine).where(F.col("ranking") <= F.lit(n))
+    ranked = genuine.where(F.col("transaction_ts").isNotNull()).withColumn(
+        "ranking", F.rank().over(recency_window())
+    )
+    return ranked.where(F.col("ranking") <= F.lit(n))
 
 
 def last_n_genuine(ranked: DataFrame, n: int = RECENT_DEPTH) -> DataFrame:

@@ -5,7 +5,8 @@ it: the limit over the card's ten preceding GENUINE-labelled amounts, the
 holder's lowest score, and the position of the preceding GENUINE-labelled
 payment.  Because the recorded labels (not the rules' own verdicts) decide
 what counts as trusted, no recurrence is involved and everything is window
-functions over each card's history in (time, seq) order.
+functions over each card's history in (time, seq) order, computed over
+ordered segments so a hot card is spread over many tasks.
 
 The threshold sweep evaluates a grid of limit widths and speed thresholds in
 one pass: the limit's mean and deviation and the speed do not depend on the
@@ -19,14 +20,22 @@ import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from swipeguard.functions.geo import MAX_SPEED_KM_S, great_circle_km, speed_km_s
 from swipeguard.operators.limits import SIGMAS
 from swipeguard.operators.lookups import geocode, sized
+from swipeguard.operators.ordered import (
+    CONTEXT,
+    SEGMENT,
+    ascending,
+    running_before,
+    segment,
+    segment_window,
+    with_lookback,
+)
 from swipeguard.operators.ranking import RECENT_DEPTH, is_genuine
 from swipeguard.operators.rules import GENUINE, MIN_SCORE, REASON_SCORE, REASON_SPEED, REASON_UCL
-from swipeguard.plans.ledger import build_ledger, history
+from swipeguard.plans.ledger import HISTORY_AND_LEDGER_CTES, build_ledger, history
 from swipeguard.sources.history import FRAUD
 from swipeguard.sources.members import scan_member_scores
 from swipeguard.sources.postcodes import load_postcodes
@@ -37,21 +46,24 @@ SWEEP_SIGMAS = [2.0, 2.5, 3.0, 3.5, 4.0]
 SWEEP_MAX_SPEEDS = [0.1, 0.25, 0.5, 1.0]
 
 
-def _in_order(partition: str = "card_id") -> Window:
-    return Window.partitionBy(partition).orderBy("transaction_ts", "seq")
+# Each card's history order: time, then write position.
+ORDER = ["transaction_ts", "seq"]
 
 
 def rolling_limits(ledger: DataFrame, sigmas: float = SIGMAS, depth: int = RECENT_DEPTH) -> DataFrame:
     """Every genuine row with the limit over the ``depth`` genuine rows before it."""
-    g = ledger.where(is_genuine() & F.col("transaction_ts").isNotNull())
-    before = _in_order().rowsBetween(-depth, -1)
+    g = ledger.where(is_genuine() & F.col("transaction_ts").isNotNull()).select(
+        "row_key", "card_id", "transaction_ts", "amount", "seq"
+    )
+    rows = with_lookback(segment(g, "card_id", ascending(ORDER)), "card_id", ORDER, depth)
+    before = segment_window("card_id", ascending(ORDER)).rowsBetween(-depth, -1)
     n = F.count("amount").over(before)
     ucl = F.avg("amount").over(before) + F.lit(float(sigmas)) * F.stddev_pop("amount").over(before)
-    return g.select(
-        "row_key", "card_id", "transaction_ts", "amount",
+    return rows.select(
+        "row_key", "card_id", "transaction_ts", "amount", CONTEXT,
         n.alias("prior_n"),
         F.when(n > 0, ucl).alias("ucl_before"),
-    )
+    ).where(~F.col(CONTEXT)).drop(CONTEXT)
 
 
 def labelled_with_context(ledger: DataFrame, member_scores: DataFrame, postcodes, depth: int = RECENT_DEPTH) -> DataFrame:
@@ -64,9 +76,11 @@ def labelled_with_context(ledger: DataFrame, member_scores: DataFrame, postcodes
     rows = ledger.where(F.col("transaction_ts").isNotNull() & F.col("status").isin(GENUINE, FRAUD))
     genuine = is_genuine()
     # Statistics of the genuine sequence up to and including each genuine row.
-    g_frame = _in_order().rowsBetween(-(depth - 1), 0)
-    g_stats = rows.where(genuine).select(
-        "row_key",
+    g = rows.where(genuine).select("row_key", "card_id", "transaction_ts", "seq", "amount", "postcode")
+    g = with_lookback(segment(g, "card_id", ascending(ORDER)), "card_id", ORDER, depth - 1)
+    g_frame = segment_window("card_id", ascending(ORDER)).rowsBetween(-(depth - 1), 0)
+    g_stats = g.select(
+        "row_key", CONTEXT,
         F.struct(
             F.count("amount").over(g_frame).alias("n"),
             F.avg("amount").over(g_frame).alias("mean"),
@@ -74,10 +88,12 @@ def labelled_with_context(ledger: DataFrame, member_scores: DataFrame, postcodes
             F.col("postcode").alias("postcode"),
             F.col("transaction_ts").alias("ts"),
         ).alias("_after"),
-    )
+    ).where(~F.col(CONTEXT)).drop(CONTEXT)
     with_after = rows.join(g_stats, "row_key", "left")
-    earlier = _in_order().rowsBetween(Window.unboundedPreceding, -1)
-    ctx = with_after.withColumn("_prev", F.last("_after", ignorenulls=True).over(earlier))
+    # The last genuine row strictly before each row, in (time, seq) order.
+    ctx = running_before(
+        segment(with_after, "card_id", ascending(ORDER)), "card_id", ORDER, F.col("_after"), "last", "_prev"
+    ).drop(SEGMENT)
     scores = scan_member_scores(member_scores).groupBy("member_id").agg(F.min("score").alias("_score"))
     ctx = ctx.join(scores, "member_id", "left")
     postcodes = sized(postcodes)
@@ -161,3 +177,16 @@ def rule_backtest_history(spark: SparkSession, folder: str) -> DataFrame:
 def rule_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return sweep(_context(spark, folder))
 
+
+
+# -- the rolling limit in plain SQL (DuckDB dialect), for checking ------------
+
+ROLLING_UCL_HISTORY_SQL = f"""
+WITH {HISTORY_AND_LEDGER_CTES}
+SELECT row_key, card_id, transaction_ts, amount,
+       count(amount) OVER w AS prior_n,
+       CASE WHEN count(amount) OVER w > 0 THEN avg(amount) OVER w + 3 * stddev_pop(amount) OVER w END
+         AS ucl_before
+FROM ledger WHERE status = 'GENUINE' AND transaction_ts IS NOT NULL
+WINDOW w AS (PARTITION BY card_id ORDER BY transaction_ts, seq ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
+"""

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from swipeguard.functions.geo import MAX_SPEED_KM_S, great_circle_km, speed_km_s
 from swipeguard.operators.lookups import geocode, sized
+from swipeguard.operators.ordered import CONTEXT, ascending, segment, segment_window, with_lookback
 from swipeguard.operators.ranking import genuine_filter
 from swipeguard.operators.rules import too_fast
 from swipeguard.plans.ledger import build_ledger, history
@@ -67,14 +67,18 @@ def consecutive_genuine_moves(ledger: DataFrame, postcodes: DataFrame) -> DataFr
     whole seconds and speed with the screening's rules for missing inputs.
     """
     postcodes = sized(postcodes)
-    g = genuine_filter(ledger).where(F.col("transaction_ts").isNotNull())
-    w = Window.partitionBy("card_id").orderBy("transaction_ts", "row_key")
-    paired = g.select(
-        "row_key", "card_id", "postcode", "transaction_ts",
+    g = genuine_filter(ledger).where(F.col("transaction_ts").isNotNull()).select(
+        "row_key", "card_id", "postcode", "transaction_ts"
+    )
+    order = ["transaction_ts", "row_key"]
+    rows = with_lookback(segment(g, "card_id", ascending(order)), "card_id", order, 1)
+    w = segment_window("card_id", ascending(order))
+    paired = rows.select(
+        "row_key", "card_id", "postcode", "transaction_ts", CONTEXT,
         F.lag("postcode").over(w).alias("prev_postcode"),
         F.lag("transaction_ts").over(w).alias("prev_ts"),
         F.lag("row_key").over(w).alias("_prev_key"),
-    ).where(F.col("_prev_key").isNotNull())
+    ).where(~F.col(CONTEXT) & F.col("_prev_key").isNotNull()).drop(CONTEXT)
     located = geocode(geocode(paired, postcodes, "postcode"), postcodes, "prev_postcode", prefix="prev_")
     distance = great_circle_km(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))
     elapsed = F.abs(F.unix_seconds("transaction_ts") - F.unix_seconds("prev_ts"))

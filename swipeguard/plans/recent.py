@@ -20,7 +20,7 @@ from swipeguard.operators.ranking import (
     recency_rank,
     top_recent,
 )
-from swipeguard.plans.ledger import build_ledger, history
+from swipeguard.plans.ledger import HISTORY_AND_LEDGER_CTES, build_ledger, history
 from swipeguard.sources.members import scan_card_members, scan_member_scores
 from swipeguard.sources.tables import Tables
 
@@ -73,3 +73,23 @@ def member_join_fanout(spark: SparkSession, folder: str) -> DataFrame:
         "row_key", "card_id", "member_id", "member_card_id", "card_purchase_dt", "country",
         "city", "score",
     )
+
+
+# -- the same views in plain SQL (DuckDB dialect), for checking ---------------
+
+RECENCY_RANK_SQL = f"""
+WITH {HISTORY_AND_LEDGER_CTES}
+SELECT row_key, card_id, member_id, amount, transaction_ts, postcode,
+       CAST(rank() OVER (PARTITION BY card_id ORDER BY transaction_ts DESC, amount DESC NULLS LAST) AS INTEGER)
+         AS ranking
+FROM ledger WHERE status = 'GENUINE' AND transaction_ts IS NOT NULL
+"""
+
+LAST_N_GENUINE_SQL = f"""
+SELECT row_key, card_id, amount, transaction_ts, ranking FROM ({RECENCY_RANK_SQL}) WHERE ranking <= 10
+"""
+
+UPPER_CONTROL_LIMIT_SQL = f"""
+SELECT card_id, count(amount) AS n_amounts, avg(amount) + 3 * stddev_pop(amount) AS ucl
+FROM ({RECENCY_RANK_SQL}) WHERE ranking <= 10 GROUP BY card_id
+"""
