@@ -31,8 +31,8 @@ def great_circle_km(lat1, lon1, lat2, lon2) -> Column:
     """Distance in km; null when any coordinate is null.
 
     The cosine is clamped to [-1, 1] so rounding cannot push ``acos`` to NaN
-    for two nearly identical points.  The null test comes first because
-    ``least(1, NULL)`` is 1.
+    for two nearly identical points, and identical points give exactly 0.
+    The null test comes first because ``least(1, NULL)`` is 1.
     """
     lat1, lon1, lat2, lon2 = (_col(c) for c in (lat1, lon1, lat2, lon2))
     cosine = (
@@ -42,7 +42,10 @@ def great_circle_km(lat1, lon1, lat2, lon2) -> Column:
     )
     clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine))
     km = F.degrees(F.acos(clamped)) * MINUTES_PER_DEGREE * MILES_PER_MINUTE * KM_PER_MILE
-    return F.when(cosine.isNotNull(), km)
+    # Identical points are exactly 0 km apart; the rounded cosine can land a
+    # hair below 1 and would otherwise give a few centimetres.
+    same = (lat1 == lat2) & (lon1 == lon2)
+    return F.when(cosine.isNotNull(), F.when(same, F.lit(0.0)).otherwise(km))
 
 
 def speed_km_s(distance_km, elapsed_s, same_postcode) -> Column:
@@ -62,6 +65,8 @@ def speed_km_s(distance_km, elapsed_s, same_postcode) -> Column:
 
 def great_circle_km_scalar(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     """The same distance on Python floats, used inside the per-card fold."""
+    if lat1 == lat2 and lon1 == lon2:
+        return 0.0
     r = math.pi / 180.0
     cosine = (
         math.sin(lat1 * r) * math.sin(lat2 * r)

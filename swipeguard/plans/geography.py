@@ -10,7 +10,7 @@ from swipeguard.operators.lookups import geocode, sized
 from swipeguard.operators.ordered import CONTEXT, ascending, segment, segment_window, with_lookback
 from swipeguard.operators.ranking import genuine_filter
 from swipeguard.operators.rules import too_fast
-from swipeguard.plans.ledger import build_ledger, history
+from swipeguard.plans.ledger import HISTORY_AND_LEDGER_CTES, build_ledger, history
 from swipeguard.session import checkpoint_root
 from swipeguard.sources.messages import decode_payments
 from swipeguard.sources.postcodes import load_postcodes, typed_postcode_lines
@@ -174,3 +174,28 @@ SELECT postcode, count(*) AS n_lines, count(*) FILTER (WHERE valid) AS n_valid,
        max(CASE WHEN valid THEN line_no END) AS winning_line
 FROM ({_TYPED_POSTCODE_LINES_SQL}) GROUP BY postcode HAVING count(*) >= 2
 """
+
+GREAT_CIRCLE_KM_SQL = f"""
+WITH {HISTORY_AND_LEDGER_CTES},
+postcodes AS ({POSTCODE_TABLE_LOAD_SQL}),
+pairs AS (
+  SELECT row_key, card_id, postcode,
+         lag(postcode) OVER w AS prev_postcode, lag(row_key) OVER w AS prev_key
+  FROM ledger WHERE status = 'GENUINE' AND transaction_ts IS NOT NULL
+  WINDOW w AS (PARTITION BY card_id ORDER BY transaction_ts, row_key)
+),
+located AS (
+  SELECT p.*, a.lat AS lat1, a.lon AS lon1, b.lat AS lat2, b.lon AS lon2,
+         sin(radians(a.lat)) * sin(radians(b.lat))
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * cos(radians(a.lon - b.lon)) AS c
+  FROM pairs p
+  LEFT JOIN postcodes a ON a.postcode = p.prev_postcode
+  LEFT JOIN postcodes b ON b.postcode = p.postcode
+  WHERE p.prev_key IS NOT NULL
+)
+SELECT row_key, card_id, prev_postcode, postcode,
+       CASE WHEN c IS NULL THEN NULL
+            WHEN lat1 = lat2 AND lon1 = lon2 THEN 0.0
+            ELSE degrees(acos(greatest(-1.0, least(1.0, c)))) * 60 * 1.1515 * 1.609344 END AS distance_km
+FROM located
+"""

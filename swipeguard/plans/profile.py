@@ -193,10 +193,17 @@ def card_profile_as_of(spark: SparkSession, folder: str, cutoff: str = "2024-01-
     return card_profile_from_ledger(ledger, members, scores)
 
 
-def starting_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored profile table with freshly built rows applied over it."""
+def starting_profile(spark: SparkSession, folder: str, ledger: DataFrame | None = None) -> DataFrame:
+    """The stored profile table with freshly built rows applied over it.
+
+    ``ledger`` is the history ledger when the caller has already built it.
+    """
     tables = Tables(spark, folder)
-    return upsert_profiles(read_profile_table(tables.lookup_snapshot), card_profile(spark, folder))
+    if ledger is None:
+        ledger = build_ledger(history(tables))
+    members, scores = profile_inputs(tables)
+    new = card_profile_from_ledger(ledger, members, scores)
+    return upsert_profiles(read_profile_table(tables.lookup_snapshot), new)
 
 
 def profile_upsert(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:

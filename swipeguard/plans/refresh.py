@@ -23,7 +23,7 @@ from swipeguard.plans.profile import (
     starting_profile,
     upsert_profiles,
 )
-from swipeguard.plans.screening import VERDICT_COLUMNS, verdicts_of
+from swipeguard.plans.screening import VERDICT_COLUMNS, payments_of, postcodes_of, screen_payments, verdicts_of
 from swipeguard.session import checkpoint_root, reliable_checkpoint
 from swipeguard.sources.snapshots import publish_table, write_snapshot
 from swipeguard.sources.tables import Tables
@@ -105,10 +105,16 @@ def heavy_terminals(ledger: DataFrame, heavy: float = HEAVY_SHARE, light: float
 
 # -- jobs over a folder of tables ------------------------------------------------
 
+def history_ledger_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The history ledger, materialised once for a job that reads it twice."""
+    return reliable_checkpoint(build_ledger(history(Tables(spark, folder))))
+
+
 def combined_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """History ledger plus screened payments (lazy, not written)."""
-    ledger = build_ledger(history(Tables(spark, folder)))
-    return ledger_union(ledger, verdicts_as_ledger_rows(verdicts_of(spark, folder)))
+    """History ledger plus screened payments."""
+    ledger = history_ledger_once(spark, folder)
+    verdicts = verdicts_of(spark, folder, ledger=ledger)
+    return ledger_union(ledger, verdicts_as_ledger_rows(verdicts))
 
 
 def ledger_union_job(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:
@@ -121,7 +127,9 @@ def ledger_union_job(spark: SparkSession, folder: str, target_root: str | None =
 def profile_position_sink(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:
     """Move profile positions after screening and write a new profile snapshot."""
     root = target_root or checkpoint_root(spark)
-    moved = move_positions(starting_profile(spark, folder), verdicts_of(spark, folder))
+    history_ledger = history_ledger_once(spark, folder)
+    start = starting_profile(spark, folder, history_ledger)
+    moved = move_positions(start, screen_payments(payments_of(spark, folder), start, postcodes_of(spark, folder)))
     path = write_snapshot(moved, root, "look_up_table")
     return publish_table(spark, "look_up_table", path)
 
@@ -134,10 +142,13 @@ def profile_refresh(spark: SparkSession, folder: str, target_root: str | None =
     """
     root = target_root or checkpoint_root(spark)
     tables = Tables(spark, folder)
-    verdict_path = write_snapshot(verdicts_of(spark, folder).select(*VERDICT_COLUMNS), root, "verdicts")
+    history_ledger = history_ledger_once(spark, folder)
+    start = starting_profile(spark, folder, history_ledger)
+    verdicts = screen_payments(payments_of(spark, folder), start, postcodes_of(spark, folder))
+    verdict_path = write_snapshot(verdicts.select(*VERDICT_COLUMNS), root, "verdicts")
     verdicts = spark.read.parquet(verdict_path)
-    ledger = ledger_union(build_ledger(history(tables)), verdicts_as_ledger_rows(verdicts))
-    old = move_positions(starting_profile(spark, folder), verdicts)
+    ledger = ledger_union(history_ledger, verdicts_as_ledger_rows(verdicts))
+    old = move_positions(start, verdicts)
     members, scores = profile_inputs(tables)
     path = write_snapshot(refresh_profiles(ledger, old, members, scores), root, "look_up_table")
     return publish_table(spark, "look_up_table", path)

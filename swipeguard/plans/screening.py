@@ -129,10 +129,15 @@ def postcodes_of(spark: SparkSession, folder: str) -> DataFrame:
     return load_postcodes(Tables(spark, folder).postcode_geo)
 
 
-def verdicts_of(spark: SparkSession, folder: str, chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
-    """Verdicts with the rule inputs (ucl, score, speed) kept."""
+def verdicts_of(
+    spark: SparkSession, folder: str, chunk_rows: int | None = CHUNK_ROWS, ledger: DataFrame | None = None
+) -> DataFrame:
+    """Verdicts with the rule inputs (ucl, score, speed) kept.
+
+    ``ledger`` is the history ledger when the caller has already built it.
+    """
     return screen_payments(
-        payments_of(spark, folder), starting_profile(spark, folder), postcodes_of(spark, folder),
+        payments_of(spark, folder), starting_profile(spark, folder, ledger), postcodes_of(spark, folder),
         chunk_rows=chunk_rows,
     )
 

@@ -100,6 +100,8 @@ def test_positions_move_to_last_genuine_by_arrival(spark, cases_folder):
 
 
 def _km(a, b):
+    if a == b:
+        return 0.0
     r = math.pi / 180
     c = math.sin(a[0] * r) * math.sin(b[0] * r) + math.cos(a[0] * r) * math.cos(b[0] * r) * math.cos((a[1] - b[1]) * r)
     c = max(-1.0, min(1.0, c))
