@@ -31,6 +31,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than there are cores.
+
+    A small table stored as one row group is read by one task; spreading it
+    before row-wise parsing lets every core share the work.  A scan that is
+    already split at least that finely is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 class Tables:
     """Lazy accessors for the six input tables under one folder."""
 
@@ -43,11 +56,11 @@ class Tables:
 
     @property
     def card_history(self) -> DataFrame:
-        return self.read(CARD_HISTORY)
+        return spread(self.read(CARD_HISTORY))
 
     @property
     def pos_messages(self) -> DataFrame:
-        return self.read(POS_MESSAGES)
+        return spread(self.read(POS_MESSAGES))
 
     @property
     def card_members(self) -> DataFrame:
