@@ -9,6 +9,8 @@ the time written year-first.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,13 +134,17 @@ def ledger_bulk_load(spark: SparkSession, folder: str, target_root: str | None =
     Rerunning writes an equal ledger.
     """
     root = target_root or checkpoint_root(spark)
-    tables = Tables(spark, folder)
-    parsed = history(tables)
+    return publish_table(spark, "card_transactions", write_ledger(spark, folder, root))
+
+
+def write_ledger(spark: SparkSession, folder: str, root: str) -> str:
+    """Write the ledger and the quarantined lines as new snapshots; the ledger path."""
+    parsed = history(Tables(spark, folder))
     parsed.createOrReplaceTempView("card_transactions_stg")
     ledger_path = write_snapshot(build_ledger(parsed), root, "card_transactions")
     quarantine_path = write_snapshot(quarantined_lines(parsed), root, "card_transactions_quarantine")
     publish_table(spark, "card_transactions_quarantine", quarantine_path)
-    return publish_table(spark, "card_transactions", ledger_path)
+    return ledger_path
 
 
 # -- the same typing and ledger in plain SQL (DuckDB dialect), for checking ----
@@ -193,3 +199,50 @@ FROM (
 )
 WHERE rn = 1
 """.format(history=PARSED_HISTORY_SQL)
+
+
+def member_landing_copy(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:
+    """Replace a landing copy of the member table with a fresh extract.
+
+    The landing folder is rewritten in place on every run (an import area
+    nobody reads while it is refreshed); the copy is returned as read back.
+    """
+    from swipeguard.session import new_run_dir
+    from swipeguard.sources.snapshots import overwrite_snapshot
+
+    target = landing or new_run_dir(spark, "landing_card_members")
+    overwrite_snapshot(Tables(spark, folder).card_members, target)
+    return spark.read.parquet(target)
+
+
+def published_tables(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:
+    """Declare the ledger and profile snapshots as SQL tables, plus the ranking view.
+
+    Writes both snapshots, declares ``card_transactions`` and
+    ``look_up_table`` as catalog tables over them (repeating the call is
+    safe), defines the ``last_ten_transactions`` view (every genuine ledger
+    row with its recency rank) and returns that view.
+    """
+    from swipeguard.plans.profile import PROFILE_COLUMNS, starting_profile
+    from swipeguard.sources.snapshots import create_external_table
+
+    root = target_root or checkpoint_root(spark)
+    ledger_path = write_ledger(spark, folder, root)
+    ledger = spark.read.parquet(ledger_path)
+    profile_path = write_snapshot(starting_profile(spark, folder, ledger).select(*PROFILE_COLUMNS), root, "profile")
+    suffix = os.path.basename(ledger_path).replace("-", "_")
+    create_external_table(spark, f"card_transactions_{suffix}", ledger_path, _ddl(ledger))
+    create_external_table(spark, f"look_up_table_{suffix}", profile_path, _ddl(spark.read.parquet(profile_path)))
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY VIEW last_ten_transactions AS
+        SELECT card_id, member_id, amount, transaction_ts, postcode,
+               rank() OVER (PARTITION BY card_id ORDER BY transaction_ts DESC, amount DESC NULLS LAST) AS ranking
+        FROM card_transactions_{suffix} WHERE status = 'GENUINE'
+        """
+    )
+    return spark.table("last_ten_transactions")
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)

@@ -93,3 +93,27 @@ UPPER_CONTROL_LIMIT_SQL = f"""
 SELECT card_id, count(amount) AS n_amounts, avg(amount) + 3 * stddev_pop(amount) AS ucl
 FROM ({RECENCY_RANK_SQL}) WHERE ranking <= 10 GROUP BY card_id
 """
+
+
+def latest_with_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's latest genuine rows joined to its member's score rows.
+
+    An inner join on member_id: members without a score row drop out, and a
+    member with several score rows multiplies the row.
+    """
+    tables = Tables(spark, folder)
+    latest = latest_genuine(top_recent(_genuine(spark, folder), 1))
+    scores = scan_member_scores(tables.member_scores).select("member_id", "score")
+    return latest.join(scores, "member_id").select(
+        "row_key", "card_id", "member_id", "transaction_ts", "postcode", "score"
+    )
+
+
+def latest_with_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's latest genuine rows joined to the card's spending limit."""
+    genuine = _genuine(spark, folder)
+    latest = latest_genuine(top_recent(genuine, 1))
+    limits = upper_control_limit(top_recent(genuine)).select("card_id", "ucl")
+    return latest.join(limits, "card_id").select(
+        "row_key", "card_id", "member_id", "transaction_ts", "postcode", "ucl"
+    )

@@ -279,3 +279,25 @@ def refresh_between_runs(
     moved = move_positions(profile, verdicts)
     path = write_snapshot(refresh_profiles(ledger, moved, members, scores), root, "look_up_table")
     return spark.read.parquet(path)
+
+
+def message_source_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the message table as a stream and land it unchanged (seq, received_at, value)."""
+    from swipeguard.session import new_run_dir
+
+    root = new_run_dir(spark, "message_source")
+    stream = read_message_stream(spark, folder, file_glob=MESSAGE_TABLE_GLOB)
+    q = (
+        stream.writeStream.format("parquet")
+        .option("path", os.path.join(root, "out"))
+        .option("checkpointLocation", os.path.join(root, "checkpoint"))
+        .trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    return spark.read.parquet(os.path.join(root, "out"))
+
+
+def streamed_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after the screening stream: history plus every streamed verdict."""
+    verdicts, _ = screen_folder_as_stream(spark, folder)
+    return ledger_view(spark, folder, verdicts)
