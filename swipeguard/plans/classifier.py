@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipeguard.operators.limits import SIGMAS
+from swipeguard.operators.ranking import genuine_filter, top_recent
 from swipeguard.plans.backtest import labelled_with_context
 from swipeguard.plans.ledger import build_ledger, history
 from swipeguard.plans.screening import _stateless_rows
@@ -24,19 +25,31 @@ from swipeguard.sources.history import FRAUD
 from swipeguard.sources.postcodes import load_postcodes
 from swipeguard.sources.tables import Tables
 
-FEATURES = ["amount_ratio", "credit_score", "log_speed", "hour_sin", "hour_cos", "no_limit"]
+FEATURES = [
+    "amount_ratio", "amount_z", "log_amount", "credit_score", "log_speed", "hour_sin", "hour_cos", "no_limit",
+]
+
+# Deviations beyond this many standard deviations are capped.
+Z_CAP = 20.0
 
 # Speeds are capped before the log so an instant jump stays finite.
 SPEED_CAP_KM_S = 100.0
 
 
-def _features(df: DataFrame, ucl, score, speed, ts) -> DataFrame:
+def _features(df: DataFrame, ucl, score, speed, ts, mean=None, std=None) -> DataFrame:
     hour = F.hour(ts) + F.minute(ts) / F.lit(60.0)
+    if mean is None:
+        z = F.lit(0.0)
+    else:
+        z = F.when(std > 0, (F.col("amount") - mean) / std).otherwise(F.lit(0.0))
+        z = F.greatest(F.lit(-Z_CAP), F.least(F.lit(Z_CAP), F.coalesce(z, F.lit(0.0))))
     angle = hour / F.lit(24.0) * F.lit(2 * 3.141592653589793)
     capped = F.least(F.coalesce(speed, F.lit(0.0)), F.lit(SPEED_CAP_KM_S))
     return df.select(
         "*",
         F.when(ucl > 0, F.col("amount") / ucl).otherwise(F.lit(0.0)).alias("amount_ratio"),
+        z.alias("amount_z"),
+        F.log1p(F.greatest(F.col("amount"), F.lit(0.0))).alias("log_amount"),
         score.cast("double").alias("credit_score"),
         F.log1p(capped).alias("log_speed"),
         F.sin(angle).alias("hour_sin"),
@@ -52,11 +65,12 @@ def history_training_rows(ledger: DataFrame, member_scores: DataFrame, postcodes
         F.lit(0.0)
     )
     base = ctx.select(
-        "row_key", "card_id", "amount", "transaction_ts", "speed",
+        "row_key", "card_id", "amount", "transaction_ts", "speed", "prior_mean", "prior_std",
         F.col("score").alias("_score"), ucl.alias("_ucl"),
         (F.col("status") == F.lit(FRAUD)).cast("double").alias("label"),
     )
-    return _features(base, F.col("_ucl"), F.col("_score"), F.col("speed"), F.col("transaction_ts"))
+    return _features(base, F.col("_ucl"), F.col("_score"), F.col("speed"), F.col("transaction_ts"),
+                     F.col("prior_mean"), F.col("prior_std"))
 
 
 def fraud_model() -> Pipeline:
@@ -86,6 +100,14 @@ def fraud_probability(scored: DataFrame) -> DataFrame:
     return scored.withColumn("fraud_probability", vector_to_array("probability")[1])
 
 
+def recent_amount_stats(ledger: DataFrame) -> DataFrame:
+    """Per card: mean and population deviation of its ten latest genuine amounts."""
+    top = top_recent(genuine_filter(ledger))
+    return top.groupBy("card_id").agg(
+        F.avg("amount").alias("recent_mean"), F.stddev_pop("amount").alias("recent_std")
+    )
+
+
 # -- jobs over a folder of tables ------------------------------------------------
 
 def fraud_classifier_train(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,8 +120,9 @@ def fraud_classifier_train(spark: SparkSession, folder: str) -> DataFrame:
     postcodes = load_postcodes(tables.postcode_geo)
     training = history_training_rows(build_ledger(history(tables)), tables.member_scores, postcodes)
     model = train(training)
-    payments = _stateless_rows(spark, folder)
-    features = _features(payments, F.col("ucl"), F.col("score"), F.col("speed"), F.col("transaction_ts"))
+    payments = _stateless_rows(spark, folder).join(recent_amount_stats(build_ledger(history(tables))), "card_id", "left")
+    features = _features(payments, F.col("ucl"), F.col("score"), F.col("speed"), F.col("transaction_ts"),
+                         F.col("recent_mean"), F.col("recent_std"))
     scored = fraud_probability(model.transform(features))
     return scored.select(
         "seq", "card_id", "fraud_probability", F.col("prediction").cast("int").alias("predicted_fraud")
