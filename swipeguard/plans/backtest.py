@@ -167,14 +167,17 @@ def _context(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_ucl_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every genuine history payment with the limit its card had just before it, from the ten preceding genuine amounts."""
     return rolling_limits(build_ledger(history(Tables(spark, folder))))
 
 
 def rule_backtest_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled history replayed through the rules, each payment judged on what was known before it: counts per (predicted, label)."""
     return backtest(_context(spark, folder))
 
 
 def rule_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts of the rules against history labels for a grid of limit widths and speed thresholds."""
     return sweep(_context(spark, folder))
 
 

@@ -96,16 +96,19 @@ def _moves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def great_circle_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance between each genuine ledger payment's postcode and the card's previous genuine payment's postcode."""
     return _moves(spark, folder).select("row_key", "card_id", "prev_postcode", "postcode", "distance_km")
 
 
 def travel_speeds(spark: SparkSession, folder: str, max_speed: float = MAX_SPEED_KM_S) -> DataFrame:
+    """Implied speed between each genuine ledger payment and the card's previous one, with the screening's rules for missing inputs."""
     return _moves(spark, folder).select(
         "row_key", "card_id", "elapsed_s", "speed", too_fast("speed", max_speed).alias("too_fast")
     )
 
 
 def max_speed_per_card(spark: SparkSession, folder: str, max_speed: float = MAX_SPEED_KM_S) -> DataFrame:
+    """Per card, the fastest implied travel between consecutive genuine payments and how many pairs break the speed rule."""
     return _moves(spark, folder).groupBy("card_id").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.max("speed").alias("max_speed"),

@@ -25,6 +25,7 @@ def _labelled(ledger: DataFrame) -> DataFrame:
 
 
 def card_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per card: ledger rows, genuine and fraud counts, genuine spend, first and last payment time."""
     ledger = _ledger(spark, folder)
     return ledger.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -37,6 +38,7 @@ def card_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_rate_by_postcode(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of labelled history payments marked fraud at each postcode."""
     rows = _labelled(_ledger(spark, folder)).where(F.col("postcode").isNotNull())
     return rows.groupBy("postcode").agg(
         F.count(F.lit(1)).alias("n"),
@@ -45,6 +47,7 @@ def fraud_rate_by_postcode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled history payments and fraud counts per UTC hour of day."""
     rows = _labelled(_ledger(spark, folder))
     return rows.groupBy(F.hour("transaction_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"),
@@ -72,6 +75,7 @@ def spend_by_member_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genuine_amount_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per card statistics over all genuine history amounts (count, mean, population deviation, min, max)."""
     genuine = genuine_filter(_ledger(spark, folder))
     return genuine.groupBy("card_id").agg(
         F.count("amount").alias("n"),
@@ -148,6 +152,7 @@ def amount_percentiles(genuine: DataFrame, accuracy: int = 100_000) -> DataFrame
 
 
 def approx_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per card, approximate median, 90th and 99th percentile of genuine history amounts from a quantile sketch."""
     return amount_percentiles(genuine_filter(_ledger(spark, folder)))
 
 

@@ -112,10 +112,12 @@ def parse_transaction_time_report(spark: SparkSession, folder: str) -> DataFrame
 
 
 def transaction_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each history line's ledger identity as a struct and as card~terminal~time text (null when a part is missing)."""
     return transaction_keys(history(Tables(spark, folder)))
 
 
 def latest_per_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """History lines collapsed per (card, terminal, time) to the last line written, with the number of lines per key."""
     return latest_history_lines(history(Tables(spark, folder)))
 
 

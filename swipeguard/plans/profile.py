@@ -218,6 +218,7 @@ def profile_upsert(spark: SparkSession, folder: str, target_root: str | None = N
 
 
 def profile_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Freshly built profiles against the stored profile table, card by card: added, kept or updated, with limits, scores and whether the position moved."""
     tables = Tables(spark, folder)
     return profile_changes(read_profile_table(tables.lookup_snapshot), card_profile(spark, folder))
 

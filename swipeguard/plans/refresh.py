@@ -155,12 +155,15 @@ def profile_refresh(spark: SparkSession, folder: str, target_root: str | None =
 
 
 def top_fraud_terminals(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred terminals with the most fraud-labelled rows in the combined ledger, ranked."""
     return top_fraud_terminals_of(combined_ledger(spark, folder))
 
 
 def approx_distinct_cards_per_postcode(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct cards (HyperLogLog++) and exact rows per postcode in the combined ledger."""
     return distinct_cards_per_postcode(combined_ledger(spark, folder))
 
 
 def approx_top_terminals(spark: SparkSession, folder: str) -> DataFrame:
+    """Terminals holding at least a set share of the combined ledger's rows, with their counts."""
     return heavy_terminals(combined_ledger(spark, folder))

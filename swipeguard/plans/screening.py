@@ -148,25 +148,30 @@ def batch_screening(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_pos_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Point-of-sale messages decoded into typed payments (bare or quoted numbers, extra keys ignored); undecodable messages are left out."""
     return payments_of(spark, folder)
 
 
 def enrich_thresholds_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment with its card's limit and credit score from the profile table, 0 when missing, and whether a profile row exists."""
     e = enrich_thresholds(payments_of(spark, folder), starting_profile(spark, folder))
     return e.select("seq", "card_id", "amount", "ucl", "score", "has_profile")
 
 
 def enrich_last_position_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment with its card's stored last postcode and time (null when the card has no profile)."""
     e = enrich_last_position(payments_of(spark, folder), starting_profile(spark, folder))
     return e.select("seq", "card_id", "postcode", "transaction_ts", "last_postcode", "last_ts")
 
 
 def rule_low_score(spark: SparkSession, folder: str, min_score: int = MIN_SCORE) -> DataFrame:
+    """Each payment flagged when the holder's credit score is below the threshold (a missing profile counts as 0)."""
     e = enrich_thresholds(payments_of(spark, folder), starting_profile(spark, folder))
     return e.select("seq", "card_id", "score", low_score("score", min_score).alias("low_score"))
 
 
 def rule_over_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment flagged when its amount exceeds the card's limit (a missing limit counts as 0)."""
     e = enrich_thresholds(payments_of(spark, folder), starting_profile(spark, folder))
     return e.select("seq", "card_id", "amount", "ucl", over_limit().alias("over_limit"))
 
@@ -179,11 +184,13 @@ def _stateless_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_impossible_travel(spark: SparkSession, folder: str, max_speed: float = MAX_SPEED_KM_S) -> DataFrame:
+    """Each payment's implied speed from the card's stored position and whether it breaks the travel rule."""
     s = _stateless_rows(spark, folder)
     return s.select("seq", "card_id", "speed", too_fast("speed", max_speed).alias("too_fast"))
 
 
 def rule_cascade(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment labelled against the stored profile alone (score, then limit, then speed), with no per-card state carried."""
     s = _stateless_rows(spark, folder)
     reason = cascade_reason(low_score("score"), over_limit(), too_fast("speed"))
     return s.select("seq", "card_id", status_of(reason).alias("status"), reason.alias("reason"))

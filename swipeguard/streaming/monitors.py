@@ -229,26 +229,31 @@ def stream_verdict_counts_per_minute(spark: SparkSession, folder: str) -> DataFr
 
 
 def stream_card_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards with five or more payments in any ten-minute window, from the message stream."""
     df = card_burst_alerts(decoded_payment_stream(_messages(spark, folder)))
     return _update_job(spark, "burst_alerts", df, ["card_id", "window_start"])
 
 
 def stream_card_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's activity sessions separated by thirty minutes of silence, from the message stream."""
     out, ck = _dirs(spark, "card_sessions")
     run_complete(card_sessions(decoded_payment_stream(_messages(spark, folder))), out, ck)
     return spark.read.parquet(out)
 
 
 def stream_volume_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages received per hour, valid and rejected, from the message stream."""
     return _update_job(spark, "volume_per_hour", volume_per_hour(_messages(spark, folder)), ["hour_start"])
 
 
 def approx_daily_distinct_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct active cards and exact payments per day, maintained from the message stream."""
     df = daily_distinct_cards(decoded_payment_stream(_messages(spark, folder)))
     return _update_job(spark, "daily_distinct_cards", df, ["day"])
 
 
 def stream_message_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The first delivery of every distinct message text, from the message stream."""
     out, ck = _dirs(spark, "message_dedup")
     q = (
         message_dedup(_messages(spark, folder)).writeStream.format("parquet")
