@@ -207,3 +207,31 @@ SELECT COALESCE(c.country, 'unknown') AS country, count(DISTINCT l.card_id) AS n
 FROM ledger l LEFT JOIN country c USING (card_id)
 WHERE l.status = 'GENUINE' GROUP BY 1
 """
+
+HISTORY_QUALITY_REPORT_SQL = f"""
+WITH history AS ({PARSED_HISTORY_SQL}),
+raw AS (SELECT h.line_no, c.card_id, c.member_id, c.amount, c.postcode, c.pos_id, c.transaction_dt, c.status,
+               h.amount AS amount_v, h.transaction_ts AS ts_v
+        FROM card_history c JOIN history h USING (line_no)),
+flags AS (
+  SELECT *,
+    (card_id IS NULL OR card_id = '' OR card_id = '\\N') AS m_card_id,
+    (member_id IS NULL OR member_id = '' OR member_id = '\\N') AS m_member_id,
+    (amount IS NULL OR amount = '' OR amount = '\\N') AS m_amount,
+    (postcode IS NULL OR postcode = '' OR postcode = '\\N') AS m_postcode,
+    (pos_id IS NULL OR pos_id = '' OR pos_id = '\\N') AS m_pos_id,
+    (transaction_dt IS NULL OR transaction_dt = '' OR transaction_dt = '\\N') AS m_transaction_dt,
+    (status IS NULL OR status = '' OR status = '\\N') AS m_status
+  FROM raw
+)
+SELECT 'card_id' AS column_name, count(*) AS n_lines, count(*) FILTER (WHERE m_card_id) AS n_missing, 0 AS n_invalid FROM flags
+UNION ALL SELECT 'member_id', count(*), count(*) FILTER (WHERE m_member_id), 0 FROM flags
+UNION ALL SELECT 'amount', count(*), count(*) FILTER (WHERE m_amount),
+                 count(*) FILTER (WHERE NOT m_amount AND amount_v IS NULL) FROM flags
+UNION ALL SELECT 'postcode', count(*), count(*) FILTER (WHERE m_postcode), 0 FROM flags
+UNION ALL SELECT 'pos_id', count(*), count(*) FILTER (WHERE m_pos_id), 0 FROM flags
+UNION ALL SELECT 'transaction_dt', count(*), count(*) FILTER (WHERE m_transaction_dt),
+                 count(*) FILTER (WHERE NOT m_transaction_dt AND ts_v IS NULL) FROM flags
+UNION ALL SELECT 'status', count(*), count(*) FILTER (WHERE m_status),
+                 count(*) FILTER (WHERE NOT m_status AND status NOT IN ('GENUINE', 'FRAUD')) FROM flags
+"""

@@ -248,3 +248,11 @@ def published_tables(spark: SparkSession, folder: str, target_root: str | None =
 
 def _ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+PARSE_TRANSACTION_TIME_SQL = f"""
+WITH history AS ({PARSED_HISTORY_SQL})
+SELECT c.line_no, c.transaction_dt, h.transaction_ts,
+       CAST(epoch(h.transaction_ts) AS BIGINT) AS epoch_s,
+       strftime(h.transaction_ts, '%Y-%m-%d %H:%M:%S') AS transaction_text
+FROM card_history c JOIN history h USING (line_no)
+"""
