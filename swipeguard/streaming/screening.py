@@ -68,23 +68,34 @@ VERDICTS = "verdicts"
 REJECTS = "rejects"
 
 
+_OUT_COLUMNS = [f.name for f in JUDGED_SCHEMA.fields]
+
+
 def _judge_card(max_speed: float):
     def judge(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        chunks = list(batches)
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        if not pdf["seq"].is_monotonic_increasing:
+            pdf = pdf.sort_values("seq", kind="stable")
         position = tuple(state.get) if state.exists else None
+        if position is None:
+            first = pdf.iloc[0]
+            position = start_position(first["i_has"], first["i_postcode"], first["i_ts_s"], first["i_lat"], first["i_lon"])
         moved = False
         reasons = []
-        for row in pdf.itertuples(index=False):
-            if position is None:
-                position = start_position(row.i_has, row.i_postcode, row.i_ts_s, row.i_lat, row.i_lon)
-            pre = row.pre_reason if isinstance(row.pre_reason, str) else None
-            if pre is not None:
-                reasons.append(pre)
+        pre = pdf["pre_reason"].tolist()
+        pcs = pdf["postcode"].tolist()
+        ts = pdf["ts_s"].tolist()
+        lats = pdf["lat"].tolist()
+        lons = pdf["lon"].tolist()
+        for i in range(len(pre)):
+            if isinstance(pre[i], str):
+                reasons.append(pre[i])
                 continue
-            pc = row.postcode if isinstance(row.postcode, str) else None
-            lat = None if pd.isna(row.lat) else float(row.lat)
-            lon = None if pd.isna(row.lon) else float(row.lon)
-            _, ok, new_position = travel_step(position, pc, int(row.ts_s), lat, lon, max_speed)
+            pc = pcs[i] if isinstance(pcs[i], str) else None
+            lat = None if lats[i] is None or lats[i] != lats[i] else float(lats[i])
+            lon = None if lons[i] is None or lons[i] != lons[i] else float(lons[i])
+            _, ok, new_position = travel_step(position, pc, int(ts[i]), lat, lon, max_speed)
             if ok:
                 position, moved = new_position, True
                 reasons.append(None)
@@ -92,9 +103,9 @@ def _judge_card(max_speed: float):
                 reasons.append(REASON_SPEED)
         if moved:
             state.update(position)
-        out = pdf[[f.name for f in JUDGED_SCHEMA.fields if f.name != "reason"]].copy()
+        out = {c: pdf[c].values for c in _OUT_COLUMNS if c != "reason"}
         out["reason"] = reasons
-        yield out[[f.name for f in JUDGED_SCHEMA.fields]]
+        yield pd.DataFrame(out, columns=_OUT_COLUMNS)
 
     return judge
 
