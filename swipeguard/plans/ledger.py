@@ -203,18 +203,15 @@ WHERE rn = 1
 """.format(history=PARSED_HISTORY_SQL)
 
 
-def member_landing_copy(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:
-    """Replace a landing copy of the member table with a fresh extract.
+def member_landing_copy(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:
+    """Replace the landing copy of the member table with a fresh extract.
 
-    The landing folder is rewritten in place on every run (an import area
-    nobody reads while it is refreshed); the copy is returned as read back.
+    Every run lands a new folder and repoints ``card_member_landing`` to it.
     """
-    from swipeguard.session import new_run_dir
-    from swipeguard.sources.snapshots import overwrite_snapshot
+    from swipeguard.sources.snapshots import replace_snapshot
 
-    target = landing or new_run_dir(spark, "landing_card_members")
-    overwrite_snapshot(Tables(spark, folder).card_members, target)
-    return spark.read.parquet(target)
+    root = target_root or checkpoint_root(spark)
+    return replace_snapshot(spark, Tables(spark, folder).card_members, root, "card_member_landing")
 
 
 def published_tables(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:

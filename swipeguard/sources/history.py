@@ -64,8 +64,9 @@ def number_lines(raw: DataFrame, fields: list[str]) -> DataFrame:
     Lines keep their order inside a file split, and a split's ids are
     consecutive, so a line's number is the number of lines in earlier splits
     plus its offset in its own split.  Only the per-split counts (one row per
-    split) are gathered and broadcast; the lines themselves never leave
-    their tasks.
+    split) are shuffled to meet them; the lines themselves are joined to
+    their split's offset, which adaptive execution broadcasts when the split
+    table turns out small.
     """
     tagged = raw.select(
         *fields,
@@ -83,7 +84,7 @@ def number_lines(raw: DataFrame, fields: list[str]) -> DataFrame:
         "_file", "_block", "_first_id",
         (F.sum("_n").over(in_order) - F.col("_n")).alias("_before"),
     )
-    return tagged.join(F.broadcast(offsets), ["_file", "_block"]).select(
+    return tagged.join(offsets, ["_file", "_block"]).select(
         (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_no"),
         *fields,
     )

@@ -28,13 +28,13 @@ def write_snapshot(df: DataFrame, root: str, name: str, partition_by: list[str]
     return path
 
 
-def overwrite_snapshot(df: DataFrame, path: str) -> str:
-    """Replace the contents at ``path`` with a fresh extract of ``df``.
+def replace_snapshot(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace what ``name`` shows with a fresh extract of ``df``.
 
-    Only for tables nobody reads while they are rewritten (landing copies).
+    The extract goes to a new folder and the name is repointed to it; the
+    previous folder is left in place for whoever still reads it.
     """
-    df.write.mode("overwrite").parquet(path)
-    return path
+    return publish_table(spark, name, write_snapshot(df, root, name))
 
 
 def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:

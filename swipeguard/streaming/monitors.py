@@ -1,8 +1,9 @@
 """Live monitors over the message stream and the verdict stream.
 
 Aggregations run in update mode: each micro-batch writes only the groups it
-changed into its own folder of an update log (rewritten whole if the batch
-is replayed), and readers take the latest row per key across the log.  So
+changed into a new folder of an update log (a replayed batch writes another
+copy of the same rows), and readers take the latest row per key across the
+log.  So
 counts update as batches arrive, nothing is ever dropped for lateness, and a
 batch never rewrites the whole result.  Session windows can merge, which
 retires an already written session, so the session monitor writes its full
@@ -12,6 +13,7 @@ result per batch instead.
 from __future__ import annotations
 
 import os
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,7 @@ from swipeguard.operators.rules import outcome_of
 from swipeguard.sources.messages import OK, read_message_stream, with_decoded_fields
 
 BATCH_COLUMN = "_batch"
+ATTEMPT_COLUMN = "_attempt"
 
 # Burst rule: this many payments of one card within one window is an alert.
 BURST_MIN_PAYMENTS = 5
@@ -47,7 +50,7 @@ def run_update_log(df: DataFrame, out_dir: str, checkpoint_dir: str, *, availabl
     """Run an aggregation in update mode, one log folder per micro-batch."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"{BATCH_COLUMN}={batch_id}"))
+        batch.write.parquet(_attempt_dir(out_dir, batch_id))
 
     writer = (
         df.writeStream.outputMode("update")
@@ -58,10 +61,10 @@ def run_update_log(df: DataFrame, out_dir: str, checkpoint_dir: str, *, availabl
 
 
 def run_complete(df: DataFrame, out_dir: str, checkpoint_dir: str, *, available_now: bool = True):
-    """Run an aggregation in complete mode, each batch replacing the result."""
+    """Run an aggregation in complete mode; each batch writes the whole result."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        batch.write.parquet(_attempt_dir(out_dir, batch_id))
 
     writer = (
         df.writeStream.outputMode("complete")
@@ -80,13 +83,28 @@ def _run(writer, available_now: bool):
     return q
 
 
+def _attempt_dir(out_dir: str, batch_id: int) -> str:
+    return os.path.join(out_dir, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
+
+
 def read_update_log(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """The current result: the latest logged row for every key."""
-    log = spark.read.parquet(out_dir)
+    log = spark.read.parquet(out_dir).drop(ATTEMPT_COLUMN)
     latest = latest_per_key(log, keys, BATCH_COLUMN)
     return latest.drop(BATCH_COLUMN)
 
 
+def read_complete_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current result: the whole result written by the last batch."""
+    log = spark.read.parquet(out_dir)
+    last = log.agg(F.max(F.struct(BATCH_COLUMN, ATTEMPT_COLUMN)).alias("_last")).first()["_last"]
+    if last is None:
+        return log.drop(BATCH_COLUMN, ATTEMPT_COLUMN)
+    return log.where(
+        (F.col(BATCH_COLUMN) == F.lit(last[0])) & (F.col(ATTEMPT_COLUMN) == F.lit(last[1]))
+    ).drop(BATCH_COLUMN, ATTEMPT_COLUMN)
+
+
 # -- the monitors ----------------------------------------------------------------
 
 def verdict_counts_per_minute(verdicts: DataFrame) -> DataFrame:
@@ -238,7 +256,7 @@ def stream_card_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's activity sessions separated by thirty minutes of silence, from the message stream."""
     out, ck = _dirs(spark, "card_sessions")
     run_complete(card_sessions(decoded_payment_stream(_messages(spark, folder))), out, ck)
-    return spark.read.parquet(out)
+    return read_complete_log(spark, out)
 
 
 def stream_volume_per_hour(spark: SparkSession, folder: str) -> DataFrame:
