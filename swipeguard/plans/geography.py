@@ -178,12 +178,13 @@ SELECT postcode, count(*) AS n_lines, count(*) FILTER (WHERE valid) AS n_valid,
 FROM ({_TYPED_POSTCODE_LINES_SQL}) GROUP BY postcode HAVING count(*) >= 2
 """
 
-GREAT_CIRCLE_KM_SQL = f"""
-WITH {HISTORY_AND_LEDGER_CTES},
+_MOVES_SQL = f"""
+{HISTORY_AND_LEDGER_CTES},
 postcodes AS ({POSTCODE_TABLE_LOAD_SQL}),
 pairs AS (
-  SELECT row_key, card_id, postcode,
-         lag(postcode) OVER w AS prev_postcode, lag(row_key) OVER w AS prev_key
+  SELECT row_key, card_id, postcode, transaction_ts,
+         lag(postcode) OVER w AS prev_postcode, lag(row_key) OVER w AS prev_key,
+         lag(transaction_ts) OVER w AS prev_ts
   FROM ledger WHERE status = 'GENUINE' AND transaction_ts IS NOT NULL
   WINDOW w AS (PARTITION BY card_id ORDER BY transaction_ts, row_key)
 ),
@@ -195,10 +196,41 @@ located AS (
   LEFT JOIN postcodes a ON a.postcode = p.prev_postcode
   LEFT JOIN postcodes b ON b.postcode = p.postcode
   WHERE p.prev_key IS NOT NULL
+),
+moves AS (
+  SELECT row_key, card_id, prev_postcode, postcode,
+         CASE WHEN c IS NULL THEN NULL
+              WHEN lat1 = lat2 AND lon1 = lon2 THEN 0.0
+              ELSE degrees(acos(greatest(-1.0, least(1.0, c)))) * 60 * 1.1515 * 1.609344 END AS distance_km,
+         CAST(abs(epoch(transaction_ts) - epoch(prev_ts)) AS BIGINT) AS elapsed_s
+  FROM located
+),
+speeds AS (
+  SELECT *,
+         CASE WHEN postcode = prev_postcode OR distance_km IS NULL THEN 0.0
+              WHEN elapsed_s = 0 THEN CASE WHEN distance_km > 0 THEN 'Infinity'::DOUBLE ELSE 0.0 END
+              ELSE distance_km / elapsed_s END AS speed
+  FROM moves
 )
-SELECT row_key, card_id, prev_postcode, postcode,
-       CASE WHEN c IS NULL THEN NULL
-            WHEN lat1 = lat2 AND lon1 = lon2 THEN 0.0
-            ELSE degrees(acos(greatest(-1.0, least(1.0, c)))) * 60 * 1.1515 * 1.609344 END AS distance_km
-FROM located
+"""
+
+GREAT_CIRCLE_KM_SQL = f"WITH {_MOVES_SQL} SELECT row_key, card_id, prev_postcode, postcode, distance_km FROM speeds"
+
+TRAVEL_SPEED_SQL = f"""
+WITH {_MOVES_SQL}
+SELECT row_key, card_id, elapsed_s, speed, speed > 0.25 AS too_fast FROM speeds
+"""
+
+MAX_SPEED_PER_CARD_SQL = f"""
+WITH {_MOVES_SQL}
+SELECT card_id, count(*) AS n_pairs, max(speed) AS max_speed, count(*) FILTER (WHERE speed > 0.25) AS n_too_fast
+FROM speeds GROUP BY card_id
+"""
+
+TOP_POSTCODE_ROUTES_SQL = f"""
+WITH {_MOVES_SQL}
+SELECT prev_postcode AS from_postcode, postcode AS to_postcode, count(*) AS n, max(distance_km) AS distance_km
+FROM speeds
+WHERE prev_postcode IS NOT NULL AND postcode IS NOT NULL AND prev_postcode <> postcode
+GROUP BY 1, 2 ORDER BY n DESC, from_postcode, to_postcode LIMIT 100
 """
