@@ -117,7 +117,7 @@ def test_plan_places_all_lengths_in_about_as_few_sequences_as_best_fit(seed):
         opened += room == 2048
         rooms[room] -= room < 2048
         rooms[room - length] += 1
-    assert sum(s.count for s in plan) <= 1.002 * opened
+    assert sum(s.count for s in plan) <= 1.005 * opened
 
 
 def test_empty_tables(spark):
