@@ -49,7 +49,7 @@ def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
             F.count(F.lit(1)).alias("n_deliveries"),
-            (F.unix_seconds(F.max("received_at")) - F.unix_seconds(F.min("received_at"))).alias("span_s"),
+            F.expr("(unix_micros(max(received_at)) - unix_micros(min(received_at))) div 1000000").alias("span_s"),
         )
         .where(F.col("n_deliveries") >= 2)
         .select("first_seq", "last_seq", "n_deliveries", "span_s")
@@ -71,6 +71,6 @@ def arrival_delays(spark: SparkSession, folder: str, threshold_s: int = DELAY_TH
 
 REDELIVERED_MESSAGES_SQL = """
 SELECT min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS n_deliveries,
-       CAST(floor(epoch(max(received_at))) - floor(epoch(min(received_at))) AS BIGINT) AS span_s
+       (epoch_us(max(received_at)) - epoch_us(min(received_at))) // 1000000 AS span_s
 FROM pos_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
 """

@@ -87,9 +87,14 @@ def verdicts_as_ledger_rows(verdicts: DataFrame) -> DataFrame:
 
 
 def ledger_union(ledger: DataFrame, verdict_rows: DataFrame) -> DataFrame:
-    """History ledger plus screened payments, the highest ``seq`` winning per key."""
-    both = ledger.select(*LEDGER_COLUMNS).unionByName(verdict_rows.select(*LEDGER_COLUMNS))
-    latest = latest_per_key(both, ["row_key"], "seq")
+    """History ledger plus screened payments, the latest write winning per key.
+
+    A screened payment is written after all history, whatever its ``seq``:
+    each topic partition counts its own from 0."""
+    write = lambda rows, turn: rows.select(
+        *LEDGER_COLUMNS, F.struct(F.lit(turn).alias("turn"), "seq").alias("_write")
+    )
+    latest = latest_per_key(write(ledger, 0).unionByName(write(verdict_rows, 1)), ["row_key"], "_write")
     return latest.select(*LEDGER_COLUMNS)
 
 
@@ -218,28 +223,23 @@ def published_tables(spark: SparkSession, folder: str, target_root: str | None =
     """Declare the ledger and profile snapshots as SQL tables, plus the ranking view.
 
     Writes both snapshots, declares ``card_transactions`` and
-    ``look_up_table`` as catalog tables over them (repeating the call is
-    safe), defines the ``last_ten_transactions`` view (every genuine ledger
+    ``look_up_table`` as catalog tables over them (a repeated call points
+    the same names to the new snapshots), defines the ``last_ten_transactions`` view (every genuine ledger
     row with its recency rank) and returns that view.
     """
+    from swipeguard.operators.ranking import genuine_filter, recency_rank
     from swipeguard.plans.profile import PROFILE_COLUMNS, starting_profile
-    from swipeguard.sources.snapshots import create_external_table
+    from swipeguard.sources.snapshots import point_table
 
     root = target_root or checkpoint_root(spark)
     ledger_path = write_ledger(spark, folder, root)
     ledger = spark.read.parquet(ledger_path)
     profile_path = write_snapshot(starting_profile(spark, folder, ledger).select(*PROFILE_COLUMNS), root, "profile")
-    suffix = os.path.basename(ledger_path).replace("-", "_")
-    create_external_table(spark, f"card_transactions_{suffix}", ledger_path, _ddl(ledger))
-    create_external_table(spark, f"look_up_table_{suffix}", profile_path, _ddl(spark.read.parquet(profile_path)))
-    spark.sql(
-        f"""
-        CREATE OR REPLACE TEMPORARY VIEW last_ten_transactions AS
-        SELECT card_id, member_id, amount, transaction_ts, postcode,
-               rank() OVER (PARTITION BY card_id ORDER BY transaction_ts DESC, amount DESC NULLS LAST) AS ranking
-        FROM card_transactions_{suffix} WHERE status = 'GENUINE'
-        """
-    )
+    ledger_table = point_table(spark, "card_transactions", ledger_path, _ddl(ledger))
+    point_table(spark, "look_up_table", profile_path, _ddl(spark.read.parquet(profile_path)))
+    recency_rank(genuine_filter(ledger_table)).select(
+        "card_id", "member_id", "amount", "transaction_ts", "postcode", "ranking"
+    ).createOrReplaceTempView("last_ten_transactions")
     return spark.table("last_ten_transactions")
 
 

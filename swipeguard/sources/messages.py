@@ -12,11 +12,14 @@ does not keep the order in which a topic delivered messages.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from swipeguard.functions.text import parse_day_first, parse_decimal
+from swipeguard.sources.tables import POS_MESSAGES
 
 # Decoding classes, in the order they are tested.
 NOT_OBJECT = "not_object"
@@ -48,6 +51,11 @@ MESSAGE_SCHEMA = T.StructType(
 PAYMENT_COLUMNS = ["seq", "card_id", "member_id", "amount", "postcode", "pos_id", "transaction_ts"]
 
 
+#: Text in single quotes is not JSON; what can't be parsed is kept apart.
+_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unreadable"}
+_PARSED_FIELDS = T.StructType([*MESSAGE_FIELDS.fields, T.StructField("_unreadable", T.StringType())])
+
+
 def _present(c: Column) -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
@@ -62,13 +70,15 @@ def with_decoded_fields(messages: DataFrame) -> DataFrame:
     """
     parsed = messages.select(
         "*",
+        # Text after the object would make this list longer or unreadable.
+        F.coalesce(F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1, F.lit(False)).alias("_alone"),
         F.json_object_keys(F.col("value")).isNotNull().alias("_is_object"),
-        F.from_json(F.col("value"), MESSAGE_FIELDS).alias("_m"),
+        F.from_json(F.col("value"), _PARSED_FIELDS, _STRICT_JSON).alias("_m"),
     )
     amount = parse_decimal(F.col("_m.amount"))
     ts = parse_day_first(F.col("_m.transaction_dt"))
     error_class = (
-        F.when(~F.col("_is_object"), F.lit(NOT_OBJECT))
+        F.when(~F.col("_is_object") | ~F.col("_alone") | F.col("_m._unreadable").isNotNull(), F.lit(NOT_OBJECT))
         .when(~_present(F.col("_m.card_id")), F.lit(NO_CARD))
         .when(~_present(F.col("_m.pos_id")), F.lit(NO_TERMINAL))
         .when(amount.isNull(), F.lit(BAD_AMOUNT))
@@ -129,7 +139,6 @@ def read_message_stream(
     spark: SparkSession,
     folder: str,
     *,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Messages dropped as Parquet files (seq, received_at, value) as a stream.
@@ -138,13 +147,17 @@ def read_message_stream(
     micro-batch.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
+def stream_message_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The message table of ``folder`` as a stream, whether it is one file or a
+    directory of part files (the pattern matches just the table's own path)."""
+    return read_message_stream(spark, os.path.join(folder, f"{{{POS_MESSAGES}}}.parquet"))
+
+
 def read_kafka_messages(
     spark: SparkSession,
     brokers: str,

@@ -48,9 +48,12 @@ def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return df
 
 
-def create_external_table(spark: SparkSession, name: str, path: str, ddl_columns: str) -> DataFrame:
-    """Declare a catalog table over a Parquet folder if it is not declared yet."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns}) USING parquet LOCATION '{path}'"
-    )
-    return spark.table(name)
+def point_table(spark: SparkSession, name: str, path: str, ddl_columns: str) -> DataFrame:
+    """Declare a catalog table over a Parquet folder, or point it there.
+
+    The name is qualified, since a session view may have the same one."""
+    table = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl_columns}) USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

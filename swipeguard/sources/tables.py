@@ -22,6 +22,9 @@ POSTCODE_GEO = "postcode_geo"
 LOOKUP_SNAPSHOT = "lookup_snapshot"
 
 
+FEW_SPLITS = 2
+
+
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
@@ -32,14 +35,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than there are cores.
+    """Round-robin a scan of very few partitions over all cores.
 
-    A small table stored as one row group is read by one task; spreading it
-    before row-wise parsing lets every core share the work.  A scan that is
-    already split at least that finely is returned unchanged.
+    A small table stored as one or two row groups is read by as many tasks;
+    spreading it before row-wise parsing lets every core share the work.  A
+    table of more splits is large and is never shuffled for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() > FEW_SPLITS:
         return df
     return df.repartition(cores)
 

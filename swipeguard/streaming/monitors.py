@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from swipeguard.operators.dedup import latest_per_key
 from swipeguard.operators.rules import outcome_of
-from swipeguard.sources.messages import OK, read_message_stream, with_decoded_fields
+from swipeguard.sources.messages import OK, stream_message_table, with_decoded_fields
 
 BATCH_COLUMN = "_batch"
 ATTEMPT_COLUMN = "_attempt"
@@ -212,14 +212,11 @@ def message_dedup(messages: DataFrame, retention: str | None = None, retention_m
 
 # -- jobs over a folder of tables ------------------------------------------------
 
-MESSAGE_TABLE_GLOB = "pos_messages.parquet"
-
-
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     from swipeguard.session import use_utc
 
     use_utc(spark)
-    return read_message_stream(spark, folder, file_glob=MESSAGE_TABLE_GLOB)
+    return stream_message_table(spark, folder)
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -38,7 +38,7 @@ from swipeguard.operators.rules import MIN_SCORE, REASON_SPEED, status_of, thres
 from swipeguard.plans.ledger import build_ledger, history, ledger_union, verdicts_as_ledger_rows
 from swipeguard.plans.refresh import move_positions
 from swipeguard.plans.screening import VERDICT_COLUMNS, profile_positions
-from swipeguard.sources.messages import OK, read_message_stream, with_decoded_fields
+from swipeguard.sources.messages import OK, read_message_stream, stream_message_table, with_decoded_fields
 from swipeguard.sources.tables import Tables
 
 STATE_SCHEMA = T.StructType(
@@ -83,15 +83,11 @@ def _judge_card(max_speed: float):
             position = start_position(first["i_has"], first["i_postcode"], first["i_ts_s"], first["i_lat"], first["i_lon"])
         moved = False
         reasons = []
-        pre = pdf["pre_reason"].tolist()
         pcs = pdf["postcode"].tolist()
         ts = pdf["ts_s"].tolist()
         lats = pdf["lat"].tolist()
         lons = pdf["lon"].tolist()
-        for i in range(len(pre)):
-            if isinstance(pre[i], str):
-                reasons.append(pre[i])
-                continue
+        for i in range(len(pcs)):
             pc = pcs[i] if isinstance(pcs[i], str) else None
             lat = None if lats[i] is None or lats[i] != lats[i] else float(lats[i])
             lon = None if lons[i] is None or lons[i] != lons[i] else float(lons[i])
@@ -104,7 +100,7 @@ def _judge_card(max_speed: float):
         if moved:
             state.update(position)
         out = {c: pdf[c].values for c in _OUT_COLUMNS if c != "reason"}
-        out["reason"] = reasons
+        out["reason"] = pd.array(reasons, "string")
         yield pd.DataFrame(out, columns=_OUT_COLUMNS)
 
     return judge
@@ -152,8 +148,15 @@ def screen_stream(
         "seq", "value", F.col("error_class").alias("error")
     )
     prepared = prepare_payments(payments, profile, postcodes, min_score)
-    judged = prepared.groupBy("card_id").applyInPandasWithState(
-        _judge_card(max_speed), JUDGED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    # Payments that score or limit decide never move a position.
+    decided = prepared.where(F.col("pre_reason").isNotNull()).withColumn("reason", F.col("pre_reason"))
+    judged = (
+        prepared.where(F.col("pre_reason").isNull())
+        .groupBy("card_id")
+        .applyInPandasWithState(
+            _judge_card(max_speed), JUDGED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        )
+        .unionByName(decided.select(*_OUT_COLUMNS))
     )
     verdicts = judged.select(
         "seq",
@@ -167,13 +170,12 @@ def screen_stream(
 
 def run_screening_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     profile: DataFrame,
     postcodes,
     output_dir: str,
     checkpoint_dir: str,
     *,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     min_score: int = MIN_SCORE,
     max_speed: float = MAX_SPEED_KM_S,
@@ -182,13 +184,15 @@ def run_screening_stream(
 ):
     """Start the verdict and reject queries; wait for them when ``available_now``.
 
+    ``source`` is a folder in which message files appear, or any streaming
+    DataFrame of (seq, received_at, value), such as a topic.
     With ``available_now`` every message present is processed (in as many
     micro-batches as ``max_files_per_trigger`` makes) and the queries stop;
     otherwise they run on a ``processing_time`` trigger and are returned.
     """
-    messages = read_message_stream(
-        spark, source_dir, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
-    )
+    messages = source
+    if isinstance(source, str):
+        messages = read_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     verdicts, rejects = screen_stream(
         messages, profile, sized(postcodes), min_score=min_score, max_speed=max_speed
     )
@@ -233,9 +237,6 @@ def moved_profile_view(profile: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 # -- jobs over a folder of tables ------------------------------------------------
 
-MESSAGE_TABLE_GLOB = "pos_messages.parquet"
-
-
 def screen_folder_as_stream(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     """Run the screening stream over the message table of ``folder``.
 
@@ -254,8 +255,7 @@ def screen_folder_as_stream(spark: SparkSession, folder: str) -> tuple[DataFrame
     postcodes = postcode_table_load(spark, folder, target_root=root)
     out = os.path.join(root, "out")
     run_screening_stream(
-        spark, folder, profile, postcodes, out, os.path.join(root, "checkpoint"),
-        file_glob=MESSAGE_TABLE_GLOB,
+        spark, stream_message_table(spark, folder), profile, postcodes, out, os.path.join(root, "checkpoint")
     )
     verdicts = read_verdict_log(spark, out)
     verdicts.createOrReplaceTempView("pos_verdicts")
@@ -297,7 +297,7 @@ def message_source_copy(spark: SparkSession, folder: str) -> DataFrame:
     from swipeguard.session import new_run_dir
 
     root = new_run_dir(spark, "message_source")
-    stream = read_message_stream(spark, folder, file_glob=MESSAGE_TABLE_GLOB)
+    stream = stream_message_table(spark, folder)
     q = (
         stream.writeStream.format("parquet")
         .option("path", os.path.join(root, "out"))

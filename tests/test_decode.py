@@ -19,6 +19,9 @@ MESSAGES = [
     (11, '{"card_id": "1", "pos_id": "1", "amount": 5, "transaction_dt": "31-02-2018 10:00:00"}', "bad_time"),
     (12, '{"card_id": "1", "pos_id": "1", "amount": 5, "transaction_dt": "2024-01-21 10:00:00"}', "bad_time"),
     (13, "null", "not_object"),
+    (14, "{'card_id': '1', 'pos_id': '1', 'amount': 5, 'transaction_dt': '21-01-2024 13:05:09'}", "not_object"),
+    (15, '{"card_id": "1", "pos_id": "1", "amount": 5, "transaction_dt": "21-01-2024 13:05:09"} junk', "not_object"),
+    (16, '{"card_id": "1", "pos_id": "1", "amount": 5, "transaction_dt": "21-01-2024 13:05:09"}, {}', "not_object"),
 ]
 
 

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from swipeguard.plans import profile, screening
 from swipeguard.sources.postcodes import load_postcodes
 from swipeguard.sources.tables import Tables
-from swipeguard.streaming.screening import read_reject_log, read_verdict_log, run_screening_stream
+from swipeguard.streaming.monitors import stream_volume_per_hour
+from swipeguard.streaming.screening import (
+    message_source_copy,
+    read_reject_log,
+    read_verdict_log,
+    run_screening_stream,
+    stream_screening,
+)
 
 
 def _drop_in_order(spark, folder, drop_dir, parts, start, stop):
@@ -46,3 +53,16 @@ def test_stream_equals_batch_across_splits_and_a_restart(spark, request, tmp_pat
 def _write(df, path):
     df.write.parquet(str(path))
     return str(path)
+
+
+def test_table_of_many_files_streams_like_one_file(spark, sf_small, tmp_path):
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in os.listdir(sf_small):
+        if name != "pos_messages.parquet":
+            (folder / name).symlink_to(os.path.join(sf_small, name))
+    Tables(spark, sf_small).pos_messages.repartition(5).write.parquet(str(folder / "pos_messages.parquet"))
+    for job in (stream_screening, message_source_copy, stream_volume_per_hour):
+        one, many = job(spark, sf_small), job(spark, str(folder))
+        assert one.count() == many.count() > 0
+        assert one.exceptAll(many).count() == 0
