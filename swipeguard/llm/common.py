@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from swipeguard.session import new_run_dir
 
 
+#: Rows handled at once in a Python worker, whose texts exist in several forms.
+_ROWS = 1000
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -33,7 +37,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def map_batches(
     df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:
-    """Apply ``function`` (one Arrow batch to a dict of columns) to every batch."""
+    """Apply ``function`` (an Arrow batch to a dict of columns) to all rows, some at a time."""
     out = df.sparkSession.createDataFrame([], schema).schema
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -41,10 +45,11 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = function(batch)
-            yield pa.RecordBatch.from_arrays(
-                [_array(columns[f.name], f.type) for f in arrow], schema=arrow
-            )
+            for start in range(0, batch.num_rows, _ROWS):
+                columns = function(batch.slice(start, _ROWS))
+                yield pa.RecordBatch.from_arrays(
+                    [_array(columns[f.name], f.type) for f in arrow], schema=arrow
+                )
 
     return df.mapInArrow(run, out)
 

@@ -36,6 +36,7 @@ KINDS = ("assign", "access", "hex", "owned")
 #: A value that at least this many owners hold is a copied example.
 EXAMPLE_OWNERS = 5
 MASK = "[REDACTED]"
+SENT_MASKS = 200_000
 
 
 def find_spans(text: str) -> list[tuple[int, int, int, int]]:
@@ -116,27 +117,35 @@ def scan_documents(docs: DataFrame, owner: str = "source") -> DataFrame:
 
 def redact_documents(docs: DataFrame, owner: str = "source") -> DataFrame:
     """``docs`` with the value of every span masked in ``text``, but for copied
-    examples.  ``n_chars``, where there is one, follows the text.  Texts that no
-    pattern can match in are passed on unread by Python and are not shuffled."""
+    examples.  ``n_chars``, where there is one, follows the text.  Few documents
+    hold secrets, so the masks are sent to every task if there are at most
+    ``SENT_MASKS``; else only texts that a pattern can match in are shuffled."""
     span = F.struct("value_start", "end")
-    masks = (
+    masks = stored(
         judged_spans(docs, owner)
         .where(F.col("owners") < EXAMPLE_OWNERS)
         .groupBy("doc_id", "text_key")
         .agg(F.sort_array(F.collect_set(span)).alias("masks"))
-    ).select(F.struct("doc_id", "text_key", "masks").alias("_found_masks"))
-    suspect = F.coalesce(F.col("text").rlike(_ANY), F.lit(False))
-    held = docs.where(suspect)
-    same = held["doc_id"].eqNullSafe(F.col("_found_masks.doc_id")) & (
-        F.xxhash64(held["text"]) == F.col("_found_masks.text_key")
+        .select(F.struct("doc_id", "text_key", "masks").alias("_found_masks")),
+        "secret-masks",
     )
-    masked = (
-        held.join(masks, same, "left")
-        .withColumn("text", _masked(F.col("text"), F.col("_found_masks.masks")))
+    n_masks = masks.agg(F.sum(F.size("_found_masks.masks"))).first()[0] or 0
+    if n_masks <= SENT_MASKS:
+        return _with_masks(docs, F.broadcast(masks))
+    suspect = F.coalesce(F.col("text").rlike(_ANY), F.lit(False))
+    return docs.where(~suspect).union(_with_masks(docs.where(suspect), masks))
+
+
+def _with_masks(docs: DataFrame, masks: DataFrame) -> DataFrame:
+    same = docs["doc_id"].eqNullSafe(F.col("_found_masks.doc_id")) & (
+        F.xxhash64(docs["text"]) == F.col("_found_masks.text_key")
     )
+    found = F.col("_found_masks").isNotNull()
+    masked = docs.join(masks, same, "left").withColumn("text", _masked(F.col("text"), F.col("_found_masks.masks")))
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return docs.where(~suspect).union(masked.select(*docs.columns))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        masked = masked.withColumn("n_chars", F.when(found, length).otherwise(F.col("n_chars")))
+    return masked.select(*docs.columns)
 
 
 def _masked(text: Column, masks: Column) -> Column:

@@ -9,6 +9,7 @@ Texts where a blank is followed by white space or by nothing are encoded whole.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 from itertools import chain
@@ -17,18 +18,25 @@ import numpy as np
 from tokenizers import Tokenizer
 
 _ODD_BLANK = re.compile(r" (?=\s|$)")
-#: Words remembered in a Python worker (about 60 MB), texts taken at once and
+#: Words remembered in a Python worker (about 100 MB), texts taken at once and
 #: the longest word worth remembering.
-_WORDS = 400_000
+_WORDS = 600_000
 _CHARS = 500_000
 _LONGEST = 60
 
 
 class WordCachedEncoder:
     def __init__(self, tokenizer_file: str):
+        # Spark already keeps every core busy.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        #: Tokens that begin with a blank, which byte-level files write as this letter.
+        self.highest_id = max(vocabulary.values())
+        self.after_blank = np.zeros(self.highest_id + 1, bool)
+        self.after_blank[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -37,6 +45,18 @@ class WordCachedEncoder:
         ends = np.cumsum([0, *map(len, ids)]) * 4
         return [flat[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a blank before it.  Many words are encoded as
+        one text and told apart by their blanks."""
+        if not words:
+            return []
+        joined = ["".join(f" {w}" for w in words[k : k + 1000]) for k in range(0, len(words), 1000)]
+        flat = np.frombuffer(b"".join(self._encode(joined)), "<u4")
+        starts = np.flatnonzero(self.after_blank[flat]) * 4
+        data = flat.tobytes()
+        ends = [*starts[1:].tolist(), len(data)]
+        return [data[a:b] for a, b in zip(starts.tolist(), ends, strict=True)]
+
     def _encode_some(self, texts: list[str]) -> list[bytes]:
         whole = [i for i, t in enumerate(texts) if _ODD_BLANK.search(t)]
         out: list[bytes] = [b""] * len(texts)
@@ -46,18 +66,14 @@ class WordCachedEncoder:
         rest = {i: t.split(" ") for i, t in enumerate(texts) if i not in odd}
         firsts = self._encode([words[0] for words in rest.values()])
         wanted = set(chain.from_iterable(words[1:] for words in rest.values()))
-        if len(self.words) > _WORDS:
-            self.words = {}
         new = [w for w in wanted if w not in self.words]
-        encoded = dict(zip(new, self._encode([" " + w for w in new]), strict=True))
-        self.words.update((w, ids) for w, ids in encoded.items() if len(w) <= _LONGEST)
-        long = {w: ids for w, ids in encoded.items() if len(w) > _LONGEST}
+        self.words.update(zip(new, self._encode_words(new), strict=True))
         for (i, words), first in zip(rest.items(), firsts, strict=True):
-            if long and not long.keys().isdisjoint(words):
-                ids = b"".join(long.get(w) or self.words[w] for w in words[1:])
-            else:
-                ids = b"".join(map(self.words.__getitem__, words[1:]))
-            out[i] = first + ids
+            out[i] = first + b"".join(map(self.words.__getitem__, words[1:]))
+        # Frequent words come early; once there are enough, later ones go again.
+        kept = max(0, _WORDS - (len(self.words) - len(new)))
+        for w in new[kept:]:
+            del self.words[w]
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
