@@ -50,7 +50,10 @@ def repeated_runs(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
         "line-hashes",
     )
     starts = F.sequence(F.lit(0), F.size("lines") - run_lines)
-    run = lambda start: F.slice("lines", start + 1, run_lines)
+
+    def run(start: Column) -> Column:
+        return F.slice("lines", start + 1, run_lines)
+
     runs = lines.select(
         "doc_id",
         "text_key",

@@ -240,10 +240,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     names = pieces.columns
 
+    def key(length, rank):
+        """Length and rank in one sortable number."""
+        return length * 2**48 + rank
+
     def place(batch) -> dict:
         rows = table.value
-        # Length and rank in one sortable number.
-        key = lambda length, rank: length * 2**48 + rank
         length, rank = (batch[c].to_numpy().astype(np.int64) for c in ("length", "_rank"))
         at = np.searchsorted(key(rows[:, 0], rows[:, 1]), key(length, rank), side="right") - 1
         _, first_rank, n, first, offset = rows[at].T

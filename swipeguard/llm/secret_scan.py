@@ -158,7 +158,9 @@ def _masked(text: Column, masks: Column) -> Column:
         done = F.when(fresh, F.concat(state["done"], before, F.lit(MASK))).otherwise(state["done"])
         return F.struct(done.alias("done"), F.greatest(state["at"], mask["end"]).alias("at"))
 
-    rest = lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text)))
+    def rest(state):
+        return F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
+
     return F.when(masks.isNull(), text).otherwise(F.aggregate(masks, start, step, rest))
 
 
