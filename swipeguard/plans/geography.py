@@ -13,7 +13,7 @@ from swipeguard.operators.rules import too_fast
 from swipeguard.plans.ledger import HISTORY_AND_LEDGER_CTES, build_ledger, history
 from swipeguard.session import checkpoint_root
 from swipeguard.sources.messages import decode_payments
-from swipeguard.sources.postcodes import load_postcodes, typed_postcode_lines
+from swipeguard.sources.postcodes import count_unusable_lines, load_postcodes, typed_postcode_lines
 from swipeguard.sources.snapshots import publish_table, write_snapshot
 from swipeguard.sources.tables import Tables
 
@@ -28,14 +28,13 @@ def postcode_table_load(spark: SparkSession, folder: str, target_root: str | Non
     kept in the published ``postcode_load_counts`` view.
     """
     root = target_root or checkpoint_root(spark)
-    raw = Tables(spark, folder).postcode_geo
-    lines = typed_postcode_lines(raw)
-    lines.agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(~F.col("valid"), 1)).alias("n_skipped"),
-    ).createOrReplaceTempView("postcode_load_counts")
-    path = write_snapshot(load_postcodes(raw), root, "postcodes")
-    return publish_table(spark, "postcodes", path)
+    return publish_table(spark, "postcodes", write_postcodes(Tables(spark, folder).postcode_geo, root))
+
+
+def write_postcodes(raw: DataFrame, root: str) -> str:
+    """Write the postcode dimension as a snapshot; its path."""
+    count_unusable_lines(raw).createOrReplaceTempView("postcode_load_counts")
+    return write_snapshot(load_postcodes(raw), root, "postcodes")
 
 
 def postcode_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,9 +91,10 @@ def ledger_union(ledger: DataFrame, verdict_rows: DataFrame) -> DataFrame:
 
     A screened payment is written after all history, whatever its ``seq``:
     each topic partition counts its own from 0."""
-    write = lambda rows, turn: rows.select(
-        *LEDGER_COLUMNS, F.struct(F.lit(turn).alias("turn"), "seq").alias("_write")
-    )
+
+    def write(rows: DataFrame, turn: int) -> DataFrame:
+        return rows.select(*LEDGER_COLUMNS, F.struct(F.lit(turn).alias("turn"), "seq").alias("_write"))
+
     latest = latest_per_key(write(ledger, 0).unionByName(write(verdict_rows, 1)), ["row_key"], "_write")
     return latest.select(*LEDGER_COLUMNS)
 
@@ -235,15 +236,15 @@ def published_tables(spark: SparkSession, folder: str, target_root: str | None =
     ledger_path = write_ledger(spark, folder, root)
     ledger = spark.read.parquet(ledger_path)
     profile_path = write_snapshot(starting_profile(spark, folder, ledger).select(*PROFILE_COLUMNS), root, "profile")
-    ledger_table = point_table(spark, "card_transactions", ledger_path, _ddl(ledger))
-    point_table(spark, "look_up_table", profile_path, _ddl(spark.read.parquet(profile_path)))
+    ledger_table = point_table(spark, "card_transactions", ledger_path, column_ddl(ledger))
+    point_table(spark, "look_up_table", profile_path, column_ddl(spark.read.parquet(profile_path)))
     recency_rank(genuine_filter(ledger_table)).select(
         "card_id", "member_id", "amount", "transaction_ts", "postcode", "ranking"
     ).createOrReplaceTempView("last_ten_transactions")
     return spark.table("last_ten_transactions")
 
 
-def _ddl(df: DataFrame) -> str:
+def column_ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 PARSE_TRANSACTION_TIME_SQL = f"""

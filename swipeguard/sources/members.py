@@ -35,18 +35,6 @@ MEMBER_SCORE_TEXT_SCHEMA = T.StructType(
 )
 
 
-def read_member_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headerless comma-delimited member export with all-text fields."""
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    return (
-        spark.read.option("header", False)
-        .option("quote", "")
-        .option("escape", "")
-        .schema(text_schema)
-        .csv(path)
-    )
-
-
 def scan_card_members(raw: DataFrame) -> DataFrame:
     """card_members with the null marker as null; every row kept."""
     return raw.select(*[null_marker_to_null(c).alias(c) for c in CARD_MEMBER_COLUMNS])

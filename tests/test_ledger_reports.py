@@ -17,7 +17,10 @@ def ledger(spark, rows):
 def test_velocity_counts_the_day_after_each_hour(spark):
     rows = [("a", "t", h, "FRAUD") for h in (1, 1.5, 2, 25.9, 26)] + [("a", "t", 1.2, "other"), ("b", "t", 2, "GENUINE")]
     got = {(r[0], r[1]): tuple(r)[2:] for r in velocity_by_hour(ledger(spark, rows)).collect()}
-    hour = lambda h: START + timedelta(hours=h)
+
+    def hour(h):
+        return START + timedelta(hours=h)
+
     assert got == {
         ("a", hour(1)): (3, 2, 2 / 3, 2),
         ("a", hour(2)): (1, 1, 1.0, 2),
@@ -35,14 +38,20 @@ def test_exposure_is_up_to_thirty_days_before_the_first_fraud(spark):
         ("a", "late", 40 * day, "GENUINE"), ("a", "x", 50 * day, "FRAUD"), ("b", "near", 5, "GENUINE"),
     ]
     got = {r[0]: tuple(r)[1:] for r in exposures_by_terminal(ledger(spark, rows)).collect()}
-    at = lambda d: START + timedelta(days=d)
+
+    def at(d):
+        return START + timedelta(days=d)
+
     assert got == {"edge": (1, 1, 1.0, at(1), at(1)), "near": (1, 2, 0.5, at(29), at(30))}
 
 
 def test_screened_payment_wins_over_history_with_a_higher_number(spark):
     schema = "row_key string, card_id string, pos_id string, transaction_ts timestamp, member_id string, " \
         "amount double, postcode string, status string, seq long"
-    row = lambda status, seq: ("k", "c", "p", START, "m", 1.0, "z", status, seq)
+
+    def row(status, seq):
+        return ("k", "c", "p", START, "m", 1.0, "z", status, seq)
+
     history = spark.createDataFrame([row("GENUINE", 900)], schema).select(*LEDGER_COLUMNS)
     streamed = spark.createDataFrame([row("FRAUD", 3), row("GENUINE", 2)], schema).select(*LEDGER_COLUMNS)
     assert [(r["status"], r["seq"]) for r in ledger_union(history, streamed).collect()] == [("FRAUD", 3)]
