@@ -25,7 +25,7 @@ from swipeguard.plans.profile import (
 )
 from swipeguard.plans.screening import VERDICT_COLUMNS, payments_of, postcodes_of, screen_payments, verdicts_of
 from swipeguard.session import checkpoint_root, reliable_checkpoint
-from swipeguard.sources.snapshots import publish_table, write_snapshot
+from swipeguard.sources.snapshots import publish_table, replace_snapshot, write_snapshot
 from swipeguard.sources.tables import Tables
 
 # Terminals listed by the fraud-terminal report.
@@ -138,7 +138,8 @@ def profile_refresh(spark: SparkSession, folder: str, target_root: str | None =
     """Rebuild profiles from the combined ledger over the moved profile table.
 
     Verdicts are computed once and written; ledger, moved profile and
-    refreshed profile are all derived from that snapshot.
+    refreshed profile are all derived from that snapshot.  The member tables
+    are imported afresh before the build and published with it.
     """
     root = target_root or checkpoint_root(spark)
     tables = Tables(spark, folder)
@@ -150,6 +151,8 @@ def profile_refresh(spark: SparkSession, folder: str, target_root: str | None =
     ledger = ledger_union(history_ledger, verdicts_as_ledger_rows(verdicts))
     old = move_positions(start, verdicts)
     members, scores = profile_inputs(tables)
+    members = replace_snapshot(spark, members, root, "card_member")
+    scores = replace_snapshot(spark, scores, root, "member_score")
     path = write_snapshot(refresh_profiles(ledger, old, members, scores), root, "look_up_table")
     return publish_table(spark, "look_up_table", path)
 

@@ -61,10 +61,14 @@ def run_update_log(df: DataFrame, out_dir: str, checkpoint_dir: str, *, availabl
 
 
 def run_complete(df: DataFrame, out_dir: str, checkpoint_dir: str, *, available_now: bool = True):
-    """Run an aggregation in complete mode; each batch writes the whole result."""
+    """Run an aggregation in complete mode; each batch writes the whole result
+    and then notes that it has finished."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(_attempt_dir(out_dir, batch_id))
+        path = _attempt_dir(out_dir, batch_id)
+        batch.write.parquet(path)
+        note = batch.sparkSession.createDataFrame([(batch_id, path)], "batch long, path string")
+        note.write.mode("append").parquet(_finished(out_dir))
 
     writer = (
         df.writeStream.outputMode("complete")
@@ -87,6 +91,10 @@ def _attempt_dir(out_dir: str, batch_id: int) -> str:
     return os.path.join(out_dir, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
 
 
+def _finished(out_dir: str) -> str:
+    return f"{out_dir}-finished"
+
+
 def read_update_log(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """The current result: the latest logged row for every key."""
     log = spark.read.parquet(out_dir).drop(ATTEMPT_COLUMN)
@@ -95,14 +103,9 @@ def read_update_log(spark: SparkSession, out_dir: str, keys: list[str]) -> DataF
 
 
 def read_complete_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current result: the whole result written by the last batch."""
-    log = spark.read.parquet(out_dir)
-    last = log.agg(F.max(F.struct(BATCH_COLUMN, ATTEMPT_COLUMN)).alias("_last")).first()["_last"]
-    if last is None:
-        return log.drop(BATCH_COLUMN, ATTEMPT_COLUMN)
-    return log.where(
-        (F.col(BATCH_COLUMN) == F.lit(last[0])) & (F.col(ATTEMPT_COLUMN) == F.lit(last[1]))
-    ).drop(BATCH_COLUMN, ATTEMPT_COLUMN)
+    """The current result: the whole result written by the last finished batch."""
+    last = spark.read.parquet(_finished(out_dir)).agg(F.max_by("path", "batch")).first()[0]
+    return spark.read.parquet(last)
 
 
 # -- the monitors ----------------------------------------------------------------
@@ -194,18 +197,20 @@ def _first_delivery(retention_ms: int | None):
 def message_dedup(messages: DataFrame, retention: str | None = None, retention_ms: int | None = None) -> DataFrame:
     """The first delivery (smallest seq) of every distinct message text.
 
-    Messages are grouped by their exact text.  Without a retention every
-    text ever seen is remembered, which is exact.  With one (``retention``
+    Messages are grouped by the SHA-256 digest of their text, so the state
+    holds no texts.  Without a retention every digest ever seen is
+    remembered, which is exact.  With one (``retention``
     as a watermark delay and ``retention_ms`` the same in milliseconds) a
     text is forgotten that long after its first delivery, bounding the
     state when redeliveries are known to come within that time.
     """
+    messages = messages.withColumn("digest", F.unhex(F.sha2("value", 256)))
     if retention is None:
-        return messages.groupBy("value").applyInPandasWithState(
+        return messages.groupBy("digest").applyInPandasWithState(
             _first_delivery(None), _DEDUP_OUT, _DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
         )
     watermarked = messages.withWatermark("received_at", retention)
-    return watermarked.groupBy("value").applyInPandasWithState(
+    return watermarked.groupBy("digest").applyInPandasWithState(
         _first_delivery(retention_ms), _DEDUP_OUT, _DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 

@@ -86,3 +86,12 @@ def test_burst_alerts_match_sliding_counts(spark, sf_odd):
     )
     cols = ["card_id", "window_start", "n"]
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_only_finished_batches_count(spark, sf_small, tmp_path):
+    """The unfinished attempt is made up for the test: it belongs to a later batch."""
+    out = str(tmp_path / "out")
+    stream = monitors.stream_message_table(spark, sf_small)
+    monitors.run_complete(stream.groupBy().count(), out, str(tmp_path / "progress"))
+    spark.range(1).selectExpr("id AS count").write.parquet(f"{out}/_batch=999/_attempt=zz")
+    assert monitors.read_complete_log(spark, out).first()["count"] == Tables(spark, sf_small).pos_messages.count()

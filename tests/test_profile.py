@@ -106,3 +106,13 @@ def test_upsert_keeps_old_cards_and_is_idempotent(spark, built):
     assert str(up["OLD"]["transaction_ts"]) == "2023-12-29 22:26:51"
     again = profile.upsert_profiles(profile.starting_profile(spark, folder), profile.card_profile(spark, folder))
     assert again.count() == len(up)
+
+
+def test_refresh_imports_members_afresh_and_keeps_every_card(spark, sf_small, tmp_path):
+    from swipeguard.plans.profile import starting_profile
+    from swipeguard.plans.refresh import profile_refresh
+    from swipeguard.sources.tables import Tables
+
+    refreshed = profile_refresh(spark, sf_small, str(tmp_path)).select("card_id")
+    assert spark.table("card_member").count() == Tables(spark, sf_small).card_members.count()
+    assert starting_profile(spark, sf_small).select("card_id").exceptAll(refreshed).count() == 0
