@@ -15,7 +15,8 @@ Arrow batches, so a card with millions of payments never has to fit in
 memory.
 
 Hot cards (a shared corporate card can carry a large share of all traffic)
-are split into ``chunk`` ranges of arrival order and folded in parallel.  A
+are split into ``chunk`` ranges of arrival order, of about as many payments
+each, and folded in parallel.  A
 chunk's incoming position is first guessed, then corrected: after each pass
 the position each chunk hands on is recomputed, and only chunks whose
 incoming position changed are folded again.  The first chunk's position is
@@ -37,6 +38,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from swipeguard.functions.geo import MAX_SPEED_KM_S, great_circle_km_scalar
+from swipeguard.operators.ordered import SEGMENT, segment
 from swipeguard.session import checkpoint_root
 
 # Fold input columns.  The payment: card, chunk, arrival number, epoch
@@ -188,48 +190,40 @@ def fold_cards(
     """Screen rows in per-card arrival order; hot cards split into chunks.
 
     ``rows`` carries PAYMENT_FIELDS except ``chunk``, and POSITION_FIELDS
-    holding the card's starting position.  Returns the rows with
+    holding the card's starting position.  It is read several times, so pass
+    rows that are stored, not a long plan.  Returns the rows with
     ``genuine`` and ``speed`` (position columns dropped).
     """
-    if chunk_rows is None:
-        return fold_in_order(rows.withColumn("chunk", F.lit(0).cast("long")), max_speed).drop(
-            "chunk", *POSITION_FIELDS
-        )
-
-    # The rows feed several passes below; materialise them once.
-    checkpoint_root(rows.sparkSession)
-    rows = rows.checkpoint()
-    if rows.count() <= chunk_rows:
+    if chunk_rows is None or rows.count() <= chunk_rows:
         # No card can exceed the chunk size.
         return fold_in_order(rows.withColumn("chunk", F.lit(0).cast("long")), max_speed).drop(
             "chunk", *POSITION_FIELDS
         )
-    counts = rows.groupBy("card_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_min_seq"), F.max("seq").alias("_max_seq")
-    )
+    checkpoint_root(rows.sparkSession)
     # At most (rows / chunk_rows) cards qualify, so the table is small by
     # construction and can be broadcast.
-    hot = counts.where(F.col("_n") > F.lit(chunk_rows)).select(
-        "card_id", "_min_seq",
-        ((F.col("_max_seq") - F.col("_min_seq") + 1).cast("double")
-         / F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("double")).alias("_width"),
-    ).checkpoint()
-
+    hot = (
+        rows.groupBy("card_id").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(chunk_rows)).checkpoint()
+    )
     plain = rows.join(F.broadcast(hot.select("card_id")), "card_id", "left_anti")
     plain_out = fold_in_order(plain.withColumn("chunk", F.lit(0).cast("long")), max_speed).drop(
         "chunk", *POSITION_FIELDS
     )
-    if hot.isEmpty():
+    n_hot = hot.agg(F.sum("_n")).first()[0]
+    if not n_hot:
         return plain_out
 
-    hot_rows = rows.join(F.broadcast(hot), "card_id").withColumn(
-        "chunk", F.floor((F.col("seq") - F.col("_min_seq")).cast("double") / F.col("_width")).cast("long")
-    ).drop("_min_seq", "_width")
     start = _position_struct(
         F.col("i_has"), F.col("i_postcode"), F.col("i_ts_s"), F.col("i_lat"), F.col("i_lon")
     )
-    payment_cols = [c for c in hot_rows.columns if c not in POSITION_FIELDS]
-    hot_rows = hot_rows.select(*payment_cols, start.alias("start")).checkpoint()
+    hot_rows = rows.join(F.broadcast(hot.select("card_id")), "card_id", "left_semi").select(
+        *[c for c in rows.columns if c not in POSITION_FIELDS], start.alias("start")
+    )
+    # Equal shares of the hot rows, whatever bursts their order has.
+    hot_rows = segment(hot_rows, "card_id", [F.col("seq")], math.ceil(n_hot / chunk_rows)).withColumn(
+        "chunk", F.col(SEGMENT).cast("long")
+    ).drop(SEGMENT)
 
     # Chunks of each hot card, their starting position, and a first guess of
     # what each chunk hands on: its last payment, as if it were genuine.

@@ -80,14 +80,18 @@ def with_lookback(seg: DataFrame, key: str, order: list[str], k: int) -> DataFra
     """
     newest_first = [F.col(n).desc_nulls_last() for n in order]
     tail_rank = F.row_number().over(Window.partitionBy(key, SEGMENT).orderBy(*newest_first))
-    tails = seg.withColumn("_tail", tail_rank).where(F.col("_tail") <= F.lit(k)).drop("_tail")
+    # Only a key that crosses a range bound has several segments, so there are
+    # fewer such keys than segments and the table can be broadcast.
+    parts = seg.select(key, SEGMENT).distinct()
+    split_keys = parts.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+    tails = seg.join(F.broadcast(split_keys), key, "left_semi").withColumn("_tail", tail_rank).where(F.col("_tail") <= F.lit(k)).drop("_tail")
     # Each tail row serves the next k segments: the key's segments are
     # consecutive and each holds at least one row.
     copies = (
         tails.withColumn("_shift", F.explode(F.sequence(F.lit(1), F.lit(k))))
         .withColumn(SEGMENT, F.col(SEGMENT) + F.col("_shift"))
         .drop("_shift")
-        .join(seg.select(key, SEGMENT).distinct(), [key, SEGMENT], "left_semi")
+        .join(parts, [key, SEGMENT], "left_semi")
     )
     # Keep only the k latest copies for each target segment.
     keep = F.row_number().over(Window.partitionBy(key, SEGMENT).orderBy(*newest_first))

@@ -21,6 +21,7 @@ from swipeguard.operators.ranking import genuine_filter, top_recent
 from swipeguard.plans.backtest import labelled_with_context
 from swipeguard.plans.ledger import build_ledger, history
 from swipeguard.plans.screening import _stateless_rows
+from swipeguard.session import reliable_checkpoint
 from swipeguard.sources.history import FRAUD
 from swipeguard.sources.postcodes import load_postcodes
 from swipeguard.sources.tables import Tables
@@ -118,9 +119,11 @@ def fraud_classifier_train(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Tables(spark, folder)
     postcodes = load_postcodes(tables.postcode_geo)
-    training = history_training_rows(build_ledger(history(tables)), tables.member_scores, postcodes)
+    ledger = reliable_checkpoint(build_ledger(history(tables)))
+    # The label counts, the scaler and every step of the regression read these rows.
+    training = reliable_checkpoint(history_training_rows(ledger, tables.member_scores, postcodes))
     model = train(training)
-    payments = _stateless_rows(spark, folder).join(recent_amount_stats(build_ledger(history(tables))), "card_id", "left")
+    payments = _stateless_rows(spark, folder).join(recent_amount_stats(ledger), "card_id", "left")
     features = _features(payments, F.col("ucl"), F.col("score"), F.col("speed"), F.col("transaction_ts"),
                          F.col("recent_mean"), F.col("recent_std"))
     scored = fraud_probability(model.transform(features))

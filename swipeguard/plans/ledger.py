@@ -81,22 +81,23 @@ def quarantined_lines(parsed_history: DataFrame) -> DataFrame:
     return parsed_history.where(~has_full_key(parsed_history))
 
 
-def verdicts_as_ledger_rows(verdicts: DataFrame) -> DataFrame:
+def verdicts_as_ledger_rows(verdicts: DataFrame, *more: str) -> DataFrame:
     """Screened payments in ledger shape (the rule that hit is not stored)."""
-    return verdicts.select(*LEDGER_COLUMNS)
+    return verdicts.select(*LEDGER_COLUMNS, *more)
 
 
 def ledger_union(ledger: DataFrame, verdict_rows: DataFrame) -> DataFrame:
     """History ledger plus screened payments, the latest write winning per key.
 
     A screened payment is written after all history, whatever its ``seq``:
-    each topic partition counts its own from 0."""
+    each source counts its own.  Further columns of ``verdict_rows`` are kept,
+    null for history."""
 
     def write(rows: DataFrame, turn: int) -> DataFrame:
-        return rows.select(*LEDGER_COLUMNS, F.struct(F.lit(turn).alias("turn"), "seq").alias("_write"))
+        return rows.withColumn("_write", F.struct(F.lit(turn).alias("turn"), "seq"))
 
-    latest = latest_per_key(write(ledger, 0).unionByName(write(verdict_rows, 1)), ["row_key"], "_write")
-    return latest.select(*LEDGER_COLUMNS)
+    writes = write(ledger, 0).unionByName(write(verdict_rows, 1), allowMissingColumns=True)
+    return latest_per_key(writes, ["row_key"], "_write").select(*verdict_rows.columns)
 
 
 # -- jobs over a folder of tables ------------------------------------------------

@@ -36,6 +36,13 @@ HEAVY_SHARE = 0.001
 LIGHT_SHARE = 0.0005
 
 
+def last_genuine(verdicts: DataFrame) -> DataFrame:
+    """Place and time of each card's last genuine verdict by arrival."""
+    return verdicts.where(F.col("status") == F.lit(GENUINE)).groupBy("card_id").agg(
+        F.max_by(F.struct("postcode", "transaction_ts"), "seq").alias("last")
+    ).select("card_id", "last.postcode", "last.transaction_ts")
+
+
 def move_positions(profile: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Profile rows with postcode and time moved to the last genuine verdict.
 
@@ -43,9 +50,7 @@ def move_positions(profile: DataFrame, verdicts: DataFrame) -> DataFrame:
     later time and even if its postcode is null.  Cards with verdicts but
     no profile row gain none.
     """
-    last = verdicts.where(F.col("status") == F.lit(GENUINE)).groupBy("card_id").agg(
-        F.max_by(F.struct("postcode", "transaction_ts"), "seq").alias("_last")
-    )
+    last = last_genuine(verdicts).select("card_id", F.struct("postcode", "transaction_ts").alias("_last"))
     moved = profile.join(last, "card_id", "left")
     has = F.col("_last").isNotNull()
     return moved.select(
@@ -128,7 +133,7 @@ def profile_position_sink(spark: SparkSession, folder: str, target_root: str | N
     """Move profile positions after screening and write a new profile snapshot."""
     root = target_root or checkpoint_root(spark)
     history_ledger = history_ledger_once(spark, folder)
-    start = starting_profile(spark, folder, history_ledger)
+    start = reliable_checkpoint(starting_profile(spark, folder, history_ledger))
     moved = move_positions(start, screen_payments(payments_of(spark, folder), start, postcodes_of(spark, folder)))
     path = write_snapshot(moved, root, "look_up_table")
     return publish_table(spark, "look_up_table", path)
@@ -144,7 +149,7 @@ def profile_refresh(spark: SparkSession, folder: str, target_root: str | None =
     root = target_root or checkpoint_root(spark)
     tables = Tables(spark, folder)
     history_ledger = history_ledger_once(spark, folder)
-    start = starting_profile(spark, folder, history_ledger)
+    start = reliable_checkpoint(starting_profile(spark, folder, history_ledger))
     verdicts = screen_payments(payments_of(spark, folder), start, postcodes_of(spark, folder))
     verdict_path = write_snapshot(verdicts.select(*VERDICT_COLUMNS), root, "verdicts")
     verdicts = spark.read.parquet(verdict_path)

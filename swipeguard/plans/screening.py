@@ -29,7 +29,8 @@ from swipeguard.operators.rules import (
     too_fast,
 )
 from swipeguard.plans.profile import starting_profile
-from swipeguard.sources.messages import decode_payments
+from swipeguard.session import reliable_checkpoint
+from swipeguard.sources.messages import PAYMENT_COLUMNS, decode_payments
 from swipeguard.sources.postcodes import load_postcodes
 from swipeguard.sources.tables import Tables
 
@@ -63,13 +64,17 @@ def screen_payments(
     """One verdict per payment; each card judged in ``seq`` order.
 
     Returns VERDICT_COLUMNS plus ``ucl`` and ``score`` as the rules saw them
-    (0 when missing) and ``speed`` (null where the travel rule was not
-    reached).
+    (0 when missing), ``speed`` (null where the travel rule was not
+    reached) and any columns of ``payments`` beyond the decoded ones.
     """
     postcodes = sized(postcodes)
     prof = profile_positions(profile, postcodes)
     # ``has a position`` means the card has a profile row.
-    e = payments.join(prof.withColumn("_has", F.lit(True)), "card_id", "left").select(
+    # Stored once: profile and payments are not computed again for each branch
+    # and for each pass of the fold.
+    e = reliable_checkpoint(geocode(payments, postcodes, "postcode").join(
+        prof.withColumn("_has", F.lit(True)), "card_id", "left"
+    ).select(
         *payments.columns,
         F.coalesce(F.col("p_ucl"), F.lit(0.0)).alias("ucl"),
         F.coalesce(F.col("p_score"), F.lit(0)).cast("int").alias("score"),
@@ -78,16 +83,16 @@ def screen_payments(
         F.unix_seconds(F.col("p_ts")).alias("i_ts_s"),
         F.col("p_lat").alias("i_lat"),
         F.col("p_lon").alias("i_lon"),
-    ).withColumn("pre_reason", threshold_reason("score", "amount", "ucl", min_score))
+        F.unix_seconds("transaction_ts").alias("ts_s"),
+        "lat", "lon",
+    ).withColumn("pre_reason", threshold_reason("score", "amount", "ucl", min_score)))
 
     decided = e.where(F.col("pre_reason").isNotNull()).select(
         *payments.columns, "ucl", "score",
         F.col("pre_reason").alias("reason"),
         F.lit(None).cast("double").alias("speed"),
     )
-    candidates = geocode(e.where(F.col("pre_reason").isNull()), postcodes, "postcode").withColumn(
-        "ts_s", F.unix_seconds("transaction_ts")
-    ).drop("pre_reason")
+    candidates = e.where(F.col("pre_reason").isNull()).drop("pre_reason")
     folded = fold_cards(candidates, max_speed=max_speed, chunk_rows=chunk_rows)
     judged = folded.select(
         *payments.columns, "ucl", "score",
@@ -101,6 +106,7 @@ def screen_payments(
         "card_id", "pos_id", "transaction_ts", "member_id", "amount", "postcode",
         status_of("reason").alias("status"),
         "reason", "ucl", "score", "speed",
+        *[c for c in payments.columns if c not in PAYMENT_COLUMNS],
     )
 
 

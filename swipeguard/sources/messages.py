@@ -102,9 +102,13 @@ def decode_payments(messages: DataFrame, keep: list[str] | None = None) -> DataF
 
     ``keep`` names extra message columns to carry along (e.g. received_at).
     """
+    return payments_in(with_decoded_fields(messages), keep)
+
+
+def payments_in(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The payments among messages with decoded fields."""
     extra = [c for c in (keep or []) if c not in PAYMENT_COLUMNS]
-    decoded = with_decoded_fields(messages).where(F.col("error_class") == F.lit(OK))
-    return decoded.select(
+    return decoded.where(F.col("error_class") == F.lit(OK)).select(
         F.col("seq"),
         F.col("_card_id").alias("card_id"),
         F.col("_member_id").alias("member_id"),
@@ -127,11 +131,14 @@ _ERROR_TEXT = {
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Messages that do not decode, unchanged, with a short reason."""
+    return rejects_in(with_decoded_fields(messages))
+
+
+def rejects_in(decoded: DataFrame, *more: str) -> DataFrame:
+    """The rejects among messages with decoded fields, and the named columns."""
     reason = F.create_map(*[x for k, v in _ERROR_TEXT.items() for x in (F.lit(k), F.lit(v))])
-    return (
-        with_decoded_fields(messages)
-        .where(F.col("error_class") != F.lit(OK))
-        .select("seq", "value", reason[F.col("error_class")].alias("error"))
+    return decoded.where(F.col("error_class") != F.lit(OK)).select(
+        *(more or ["seq"]), "value", reason[F.col("error_class")].alias("error")
     )
 
 
@@ -152,13 +159,17 @@ def read_message_stream(
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """A table of ``folder`` as a stream, whether it is one file or a directory
+    of part files (the pattern matches just the table's own path)."""
+    return spark.readStream.schema(schema).parquet(os.path.join(folder, f"{{{name}}}.parquet"))
+
+
 def stream_message_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The message table of ``folder`` as a stream, whether it is one file or a
-    directory of part files (the pattern matches just the table's own path)."""
-    return read_message_stream(spark, os.path.join(folder, f"{{{POS_MESSAGES}}}.parquet"))
+    return stream_table(spark, folder, POS_MESSAGES, MESSAGE_SCHEMA)
 
 
-def read_kafka_messages(
+def read_kafka_records(
     spark: SparkSession,
     brokers: str,
     topic: str,
@@ -166,12 +177,8 @@ def read_kafka_messages(
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Messages from a Kafka topic as a stream of (seq, received_at, value).
-
-    Only the value is used; the key is dropped.  When the topic is keyed by
-    card, the offset orders a card's messages and serves as ``seq``;
-    otherwise ``arrival`` (record time, partition, offset) is the order to
-    sort by.  Needs the Kafka connector on the classpath.
+    """Records of a Kafka topic as a stream of (topic_partition, topic_offset,
+    appended_at, value).  Needs the Kafka connector on the classpath.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -181,13 +188,9 @@ def read_kafka_messages(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    raw = reader.load()
-    seq = F.struct(
-        F.col("timestamp").alias("ts"), F.col("partition"), F.col("offset")
-    )
-    return raw.select(
-        F.col("offset").alias("seq"),
-        seq.alias("arrival"),
-        F.col("timestamp").alias("received_at"),
+    return reader.load().select(
+        F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("topic_offset"),
+        F.col("timestamp").alias("appended_at"),
         F.col("value").cast("string").alias("value"),
     )

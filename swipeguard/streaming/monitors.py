@@ -64,15 +64,9 @@ def run_complete(df: DataFrame, out_dir: str, checkpoint_dir: str, *, available_
     """Run an aggregation in complete mode; each batch writes the whole result
     and then notes that it has finished."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        path = _attempt_dir(out_dir, batch_id)
-        batch.write.parquet(path)
-        note = batch.sparkSession.createDataFrame([(batch_id, path)], "batch long, path string")
-        note.write.mode("append").parquet(_finished(out_dir))
-
     writer = (
         df.writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
+        .foreachBatch(lambda batch, batch_id: _write_finished(batch, out_dir, batch_id))
         .option("checkpointLocation", checkpoint_dir)
     )
     return _run(writer, available_now)
@@ -91,6 +85,13 @@ def _attempt_dir(out_dir: str, batch_id: int) -> str:
     return os.path.join(out_dir, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
 
 
+def _write_finished(rows: DataFrame, out_dir: str, batch_id: int) -> None:
+    path = _attempt_dir(out_dir, batch_id)
+    rows.write.parquet(path)
+    note = rows.sparkSession.createDataFrame([(batch_id, path)], "batch long, path string")
+    note.write.mode("append").parquet(_finished(out_dir))
+
+
 def _finished(out_dir: str) -> str:
     return f"{out_dir}-finished"
 
@@ -108,6 +109,33 @@ def read_complete_log(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(last)
 
 
+def run_verdict_counts(
+    spark: SparkSession, screened: str, out_dir: str, checkpoint_dir: str, *, available_now: bool = True
+):
+    """Count the verdicts of each micro-batch that the screening stream finishes.
+
+    Follows the progress log in ``screened``.  Counts add up, so each run over
+    new verdicts logs only its own and readers sum them."""
+    from swipeguard.streaming import screening
+
+    def count_new(notes: DataFrame, batch_id: int) -> None:
+        folders = [r["verdicts"] for r in notes.select("verdicts").collect()]
+        if folders:
+            new = verdict_counts_per_minute(notes.sparkSession.read.schema(screening.VERDICT_SCHEMA).parquet(*folders))
+            _write_finished(new, out_dir, batch_id)
+
+    notes = spark.readStream.schema(screening.PROGRESS_SCHEMA).parquet(os.path.join(screened, screening.PROGRESS))
+    return _run(notes.writeStream.foreachBatch(count_new).option("checkpointLocation", checkpoint_dir), available_now)
+
+
+def read_verdict_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The counts so far: one finished attempt of every logged batch, summed."""
+    attempts = spark.read.parquet(_finished(out_dir)).groupBy("batch").agg(F.min("path").alias("path")).collect()
+    return spark.read.parquet(*[r["path"] for r in attempts]).groupBy("window_start", "outcome").agg(
+        F.sum("n").alias("n")
+    )
+
+
 # -- the monitors ----------------------------------------------------------------
 
 def verdict_counts_per_minute(verdicts: DataFrame) -> DataFrame:
@@ -238,14 +266,13 @@ def _update_job(spark: SparkSession, name: str, df: DataFrame, keys: list[str])
 
 
 def stream_verdict_counts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-minute outcome counts, read as a stream from the screening's verdict log."""
-    from swipeguard.streaming.screening import VERDICTS, screen_folder_as_stream
+    """Per-minute outcome counts, kept up to date from the screening stream's finished micro-batches."""
+    from swipeguard.streaming.screening import screen_folder_as_stream
 
-    verdicts, out_dir = screen_folder_as_stream(spark, folder)
-    stream = spark.readStream.schema(verdicts.schema).parquet(os.path.join(out_dir, VERDICTS))
-    return _update_job(
-        spark, "verdict_counts", verdict_counts_per_minute(stream), ["window_start", "outcome"]
-    )
+    _, screened = screen_folder_as_stream(spark, folder)
+    out, ck = _dirs(spark, "verdict_counts")
+    run_verdict_counts(spark, screened, out, ck)
+    return read_verdict_counts(spark, out)
 
 
 def stream_card_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,171 +1,82 @@
 """Screening as a Structured Streaming query.
 
-Messages arrive as a stream; each micro-batch is decoded, joined to the
-profile table (a stream-static join against a snapshot) and to the postcode
-dimension (broadcast), and grouped by card into ``applyInPandasWithState``.
-The state per card is its last trusted position (has, postcode, epoch
-seconds, lat, lon); it is never expired.  Each card's payments of a
-micro-batch are taken in ``seq`` order, and the batches themselves arrive in
-``seq`` order, so the verdicts equal the batch screening whatever the split.
-
-Verdicts and rejects go to Parquet file sinks, which commit each micro-batch
-exactly once through their own log, and source progress plus card state are
-saved in the checkpoint at every micro-batch.  Restarting with the same
-checkpoint continues where the previous run stopped, with positions intact;
-restarting against a refreshed profile snapshot picks up the new limits and
-scores while keeping the positions the stream has moved itself.
-
-The ledger and the moved profile positions are derived from the verdict log
-by readers (``ledger_view``, ``moved_profile_view``): the latest write per key
-wins, so a repeated micro-batch can never double a ledger row.
+Each micro-batch of messages is decoded once and screened by the same code
+as a batch of payments, starting from the positions that earlier
+micro-batches left.  So the verdicts equal the batch screening whatever the
+split, provided that the batches arrive in ``seq`` order, and a card that
+makes up most of a micro-batch is split over tasks like any other hot card.
+
+A micro-batch writes its verdicts, its rejects and the cards it moved to new
+folders and then notes them in the progress log.  Only noted folders are ever
+read, and a micro-batch that is already noted is not screened again, so a
+stop at any point neither loses nor repeats a payment.  Restarting with the
+same output and checkpoint folders continues with positions intact; with a
+refreshed profile it picks up the new limits and scores and keeps the
+positions that the stream has moved itself.
+
+The ledger and the moved profile positions are derived from the verdicts by
+readers (``ledger_view``, ``moved_profile_view``).
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from swipeguard.functions.geo import MAX_SPEED_KM_S
-from swipeguard.functions.text import transaction_key_text
-from swipeguard.operators.fold import start_position, travel_step
-from swipeguard.operators.lookups import geocode, sized
-from swipeguard.operators.rules import MIN_SCORE, REASON_SPEED, status_of, threshold_reason
+from swipeguard.operators.dedup import latest_per_key
+from swipeguard.operators.lookups import sized
+from swipeguard.operators.rules import MIN_SCORE
 from swipeguard.plans.ledger import build_ledger, history, ledger_union, verdicts_as_ledger_rows
-from swipeguard.plans.refresh import move_positions
-from swipeguard.plans.screening import VERDICT_COLUMNS, profile_positions
-from swipeguard.sources.messages import OK, read_message_stream, stream_message_table, with_decoded_fields
+from swipeguard.plans.refresh import last_genuine, move_positions
+from swipeguard.plans.screening import VERDICT_COLUMNS, screen_payments
+from swipeguard.sources.messages import payments_in, read_message_stream, rejects_in, stream_message_table, with_decoded_fields
 from swipeguard.sources.tables import Tables
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("has", T.BooleanType()),
-        T.StructField("postcode", T.StringType()),
-        T.StructField("ts_s", T.LongType()),
-        T.StructField("lat", T.DoubleType()),
-        T.StructField("lon", T.DoubleType()),
-    ]
-)
+PROGRESS = "progress"
+VERDICTS = "verdicts"
+REJECTS = "rejects"
+POSITIONS = "positions"
 
-JUDGED_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("card_id", T.StringType()),
-        T.StructField("pos_id", T.StringType()),
-        T.StructField("transaction_ts", T.TimestampType()),
-        T.StructField("member_id", T.StringType()),
-        T.StructField("amount", T.DoubleType()),
-        T.StructField("postcode", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
+PROGRESS_SCHEMA = "batch long, verdicts string, rejects string, positions array<string>"
+VERDICT_SCHEMA = (
+    "seq long, row_key string, card_id string, pos_id string, transaction_ts timestamp, member_id string, "
+    "amount double, postcode string, status string, reason string"
 )
+REJECT_SCHEMA = "seq long, value string, error string"
+POSITION_SCHEMA = "card_id string, postcode string, transaction_ts timestamp, batch long"
 
-VERDICTS = "verdicts"
-REJECTS = "rejects"
+# Moved positions are merged into one folder when this many have piled up.
+MERGE_POSITIONS_AFTER = 16
 
 
-_OUT_COLUMNS = [f.name for f in JUDGED_SCHEMA.fields]
-
-
-def _judge_card(max_speed: float):
-    def judge(key, batches, state):
-        chunks = list(batches)
-        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        if not pdf["seq"].is_monotonic_increasing:
-            pdf = pdf.sort_values("seq", kind="stable")
-        position = tuple(state.get) if state.exists else None
-        if position is None:
-            first = pdf.iloc[0]
-            position = start_position(first["i_has"], first["i_postcode"], first["i_ts_s"], first["i_lat"], first["i_lon"])
-        moved = False
-        reasons = []
-        pcs = pdf["postcode"].tolist()
-        ts = pdf["ts_s"].tolist()
-        lats = pdf["lat"].tolist()
-        lons = pdf["lon"].tolist()
-        for i in range(len(pcs)):
-            pc = pcs[i] if isinstance(pcs[i], str) else None
-            lat = None if lats[i] is None or lats[i] != lats[i] else float(lats[i])
-            lon = None if lons[i] is None or lons[i] != lons[i] else float(lons[i])
-            _, ok, new_position = travel_step(position, pc, int(ts[i]), lat, lon, max_speed)
-            if ok:
-                position, moved = new_position, True
-                reasons.append(None)
-            else:
-                reasons.append(REASON_SPEED)
-        if moved:
-            state.update(position)
-        out = {c: pdf[c].values for c in _OUT_COLUMNS if c != "reason"}
-        out["reason"] = pd.array(reasons, "string")
-        yield pd.DataFrame(out, columns=_OUT_COLUMNS)
-
-    return judge
-
-
-def prepare_payments(payments: DataFrame, profile: DataFrame, postcodes, min_score: int = MIN_SCORE) -> DataFrame:
-    """Payments with rule inputs, starting position and coordinates attached."""
-    postcodes = sized(postcodes)
-    prof = profile_positions(profile, postcodes).withColumn("_has", F.lit(True))
-    e = payments.join(prof, "card_id", "left").select(
-        *payments.columns,
-        F.coalesce(F.col("_has"), F.lit(False)).alias("i_has"),
-        F.col("p_postcode").alias("i_postcode"),
-        F.unix_seconds("p_ts").alias("i_ts_s"),
-        F.col("p_lat").alias("i_lat"),
-        F.col("p_lon").alias("i_lon"),
-        threshold_reason(
-            F.coalesce(F.col("p_score"), F.lit(0)), F.col("amount"),
-            F.coalesce(F.col("p_ucl"), F.lit(0.0)), min_score,
-        ).alias("pre_reason"),
-    )
-    return geocode(e, postcodes, "postcode").withColumn("ts_s", F.unix_seconds("transaction_ts"))
+def read_progress(spark: SparkSession, output_dir: str) -> DataFrame:
+    """One row per finished micro-batch: its number and the folders it wrote."""
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(os.path.join(output_dir, PROGRESS))
 
 
-def screen_stream(
-    messages: DataFrame,
-    profile: DataFrame,
-    postcodes,
-    *,
-    min_score: int = MIN_SCORE,
-    max_speed: float = MAX_SPEED_KM_S,
-) -> tuple[DataFrame, DataFrame]:
-    """(verdict stream, reject stream) from a stream of messages."""
-    decoded = with_decoded_fields(messages)
-    payments = decoded.where(F.col("error_class") == F.lit(OK)).select(
-        "seq",
-        F.col("_card_id").alias("card_id"),
-        F.col("_member_id").alias("member_id"),
-        F.col("_amount").alias("amount"),
-        F.col("_postcode").alias("postcode"),
-        F.col("_pos_id").alias("pos_id"),
-        F.col("_ts").alias("transaction_ts"),
-    )
-    rejects = decoded.where(F.col("error_class") != F.lit(OK)).select(
-        "seq", "value", F.col("error_class").alias("error")
-    )
-    prepared = prepare_payments(payments, profile, postcodes, min_score)
-    # Payments that score or limit decide never move a position.
-    decided = prepared.where(F.col("pre_reason").isNotNull()).withColumn("reason", F.col("pre_reason"))
-    judged = (
-        prepared.where(F.col("pre_reason").isNull())
-        .groupBy("card_id")
-        .applyInPandasWithState(
-            _judge_card(max_speed), JUDGED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
-        .unionByName(decided.select(*_OUT_COLUMNS))
-    )
-    verdicts = judged.select(
-        "seq",
-        transaction_key_text("card_id", "pos_id", "transaction_ts").alias("row_key"),
-        "card_id", "pos_id", "transaction_ts", "member_id", "amount", "postcode",
-        status_of("reason").alias("status"),
-        "reason",
+def _note(spark: SparkSession, output_dir: str, rows: list[tuple]) -> None:
+    notes = spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1)
+    notes.write.mode("append").parquet(os.path.join(output_dir, PROGRESS))
+
+
+def _read_folders(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def with_moved_positions(profile: DataFrame, positions: DataFrame) -> DataFrame:
+    """What the rules need of each card, at the position that the stream left it."""
+    moved = positions.select("card_id", F.struct("postcode", "transaction_ts").alias("_moved"))
+    stored = F.struct("postcode", "transaction_ts")
+    return (
+        profile.select("card_id", "ucl", "score", stored.alias("_stored"))
+        .join(moved, "card_id", "full_outer")
+        .withColumn("_at", F.coalesce("_moved", "_stored"))
+        .select("card_id", "ucl", "score", "_at.postcode", "_at.transaction_ts")
     )
-    return verdicts, rejects
 
 
 def run_screening_stream(
@@ -182,47 +93,67 @@ def run_screening_stream(
     available_now: bool = True,
     processing_time: str = "1 second",
 ):
-    """Start the verdict and reject queries; wait for them when ``available_now``.
+    """Start the screening query; wait for it when ``available_now``.
 
     ``source`` is a folder in which message files appear, or any streaming
-    DataFrame of (seq, received_at, value), such as a topic.
+    DataFrame of (seq, received_at, value).
     With ``available_now`` every message present is processed (in as many
-    micro-batches as ``max_files_per_trigger`` makes) and the queries stop;
-    otherwise they run on a ``processing_time`` trigger and are returned.
+    micro-batches as ``max_files_per_trigger`` makes) and the query stops;
+    otherwise it runs on a ``processing_time`` trigger and is returned.
     """
     messages = source
     if isinstance(source, str):
         messages = read_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    verdicts, rejects = screen_stream(
-        messages, profile, sized(postcodes), min_score=min_score, max_speed=max_speed
-    )
-    queries = []
-    for name, df in ((VERDICTS, verdicts), (REJECTS, rejects)):
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", os.path.join(output_dir, name))
-            .option("checkpointLocation", os.path.join(checkpoint_dir, name))
-            .outputMode("append")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-            processingTime=processing_time
-        )
-        queries.append(writer.start())
-    if available_now:
-        for q in queries:
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise q.exception()
-    return queries
+    postcodes = sized(postcodes)
+    _note(spark, output_dir, [])
+    last = read_progress(spark, output_dir).orderBy(F.desc("batch")).first()
+    done = {"batch": last["batch"] if last else -1, "positions": last["positions"] if last else []}
+
+    def screen(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= done["batch"]:
+            return
+        session = batch.sparkSession
+
+        def written(name: str, rows: DataFrame) -> str:
+            path = os.path.join(output_dir, name, f"batch-{batch_id}-{uuid.uuid4().hex[:12]}")
+            rows.write.parquet(path)
+            return path
+
+        decoded = with_decoded_fields(batch).persist()
+        rejects = written(REJECTS, rejects_in(decoded))
+        earlier = _read_folders(session, done["positions"], POSITION_SCHEMA)
+        now = with_moved_positions(profile, latest_per_key(earlier, ["card_id"], "batch"))
+        judged = screen_payments(payments_in(decoded), now, postcodes, min_score=min_score, max_speed=max_speed)
+        verdicts = written(VERDICTS, judged.select(*VERDICT_COLUMNS))
+        decoded.unpersist()
+
+        moved = last_genuine(_read_folders(session, [verdicts], VERDICT_SCHEMA)).withColumn("batch", F.lit(batch_id).cast("long"))
+        kept = done["positions"]
+        if len(kept) >= MERGE_POSITIONS_AFTER:
+            moved, kept = latest_per_key(earlier.unionByName(moved), ["card_id"], "batch"), []
+        positions = [*kept, written(POSITIONS, moved)]
+        _note(session, output_dir, [(batch_id, verdicts, rejects, positions)])
+        done.update(batch=batch_id, positions=positions)
+
+    writer = messages.writeStream.foreachBatch(screen).option("checkpointLocation", checkpoint_dir)
+    if not available_now:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+def _noted(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
+    return _read_folders(spark, [r[0] for r in read_progress(spark, output_dir).select(name).collect()], schema)
 
 
 def read_verdict_log(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The committed verdicts of a screening stream (batch read)."""
-    return spark.read.parquet(os.path.join(output_dir, VERDICTS)).select(*VERDICT_COLUMNS)
+    """The verdicts of all finished micro-batches of a screening stream."""
+    return _noted(spark, output_dir, VERDICTS, VERDICT_SCHEMA)
 
 
 def read_reject_log(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output_dir, REJECTS))
+    return _noted(spark, output_dir, REJECTS, REJECT_SCHEMA)
 
 
 def ledger_view(spark: SparkSession, folder: str, verdicts: DataFrame) -> DataFrame:
