@@ -3,11 +3,13 @@
 Two rules reject a document anywhere: fewer than ``MIN_WORDS`` words, or more
 than ``MAX_REPEATED`` per cent of its words in eight-word windows that the text
 repeats.  Three softer rules (symbols, word length, repeated lines) err on
-tables, poems or code, so one document's failure says little.  They are judged
-by host: the failures of every host are counted, its rate is shrunk towards the
-rate of all hosts with a beta prior fitted to them, and only where the shrunk
-rate shows the failure to be habitual do the host's failing documents go.
-A document that fails no rule always stays.
+tables, poems or code, so narrowly failing one says little.  Host and document
+are weighed together: the failures of every host are counted and its rate is
+shrunk towards the rate of all hosts with a beta prior fitted to them.  The odds
+of that rate, times the square of how many times over the document passes the
+rule's limit, decide.  Where failing is habitual every failing document goes;
+at ordinary hosts the clear failures do.  A document that fails no rule always
+stays.
 
 A null or empty text has no words and is rejected; a null host is a host.
 Words are what stands between blanks and the control characters from tab to
@@ -27,7 +29,7 @@ MAX_REPEATED = 30
 WINDOW_WORDS = 8
 #: Share of a host's documents from which on failing a soft rule is habitual.
 HABIT = 0.3
-#: Hosts with habits that are sent to every task; more are joined by shuffling.
+#: Hosts with failures that are sent to every task; more are joined by shuffling.
 SENT_HOSTS = 100_000
 _BLANKS = " \t\n\r\x0b\x0c"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -36,6 +38,15 @@ SOFT_RULES = {
     "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
     "lines": "n_dup_lines > 0.3 * n_lines",
 }
+#: How many times over a failing document passes the limit, null if without end.
+#: Shares of lines are compared by their odds, and word lengths by the characters
+#: after the first, so that the worst texts are far from the limit in every rule.
+EXCESS = {
+    "symbols": "try_divide(n_symbols, 0.1D * n_words)",
+    "word_length": "if(word_chars < 2 * n_words, try_divide(double(n_words), word_chars - n_words), "
+    "try_divide(word_chars - n_words, 14D * n_words))",
+    "lines": "try_divide(0.7D * n_dup_lines, 0.3D * (n_lines - n_dup_lines))",
+}
 
 
 def text_counts(text: str) -> tuple[int, ...]:
@@ -78,8 +89,9 @@ def _base_failed() -> Column:
     return F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED} * n_words")
 
 
-def host_habits(counts: DataFrame) -> DataFrame:
-    """Hosts with at least one habitual failure: host and a flag per soft rule.
+def host_limits(counts: DataFrame) -> DataFrame:
+    """Hosts with failures: host and, per soft rule, the excess from which on
+    its failing documents go; 1 or less where failing is habitual.
 
     ``counts`` has host and COUNTS.  The prior of a rule is the beta
     distribution with the mean and variance of the hosts' rates."""
@@ -90,24 +102,26 @@ def host_habits(counts: DataFrame) -> DataFrame:
     prior = by_host.agg(
         *(f(rate).alias(f"{f.__name__}_{name}") for name, rate in rates.items() for f in (F.avg, F.var_pop))
     ).first()
-    habits = []
+    limits = []
     for name in SOFT_RULES:
         mean, variance = prior[f"avg_{name}"] or 0.0, prior[f"var_pop_{name}"] or 0.0
         strength = min(max(mean * (1 - mean) / variance - 1, 1.0), 1e6) if variance else 1e6 if mean else 1.0
         shrunk = (F.col(name) + mean * strength) / (F.col("n") + strength)
-        habits.append((shrunk > HABIT).alias(f"{name}_habit"))
-    return by_host.select("host", *habits).where(" or ".join(f"{name}_habit" for name in SOFT_RULES))
+        even = F.sqrt(HABIT / (1 - HABIT) * (1 - shrunk) / shrunk)
+        limits.append(F.when(F.col(name) > 0, even).alias(f"{name}_limit"))
+    return by_host.where(" or ".join(f"{name} > 0" for name in SOFT_RULES)).select("host", *limits)
 
 
-def _verdict(counted: DataFrame, habits: DataFrame) -> DataFrame:
+def _verdict(counted: DataFrame, limits: DataFrame) -> DataFrame:
     """``counted`` with base_failed and kept."""
-    sent = F.broadcast(habits) if habits.count() <= SENT_HOSTS else habits
-    named = sent.withColumnRenamed("host", "_habit_host")
+    sent = F.broadcast(limits) if limits.count() <= SENT_HOSTS else limits
+    named = sent.withColumnRenamed("host", "_limit_host")
     guilty = F.lit(False)
     for name, rule in SOFT_RULES.items():
-        guilty = guilty | (F.expr(rule) & F.coalesce(f"{name}_habit", F.lit(False)))
+        clear = F.coalesce(F.expr(EXCESS[name]) > F.col(f"{name}_limit"), F.lit(True))
+        guilty = guilty | (F.expr(rule) & clear)
     return (
-        counted.join(named, F.col("host").eqNullSafe(F.col("_habit_host")), "left")
+        counted.join(named, F.col("host").eqNullSafe(F.col("_limit_host")), "left")
         .withColumn("base_failed", _base_failed())
         .withColumn("kept", ~F.col("base_failed") & ~guilty)
     )
@@ -132,18 +146,19 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
         ),
         "text-counts",
     )
-    habits = stored(host_habits(counts), "host-habits")
-    return _verdict(counts, habits).select("doc_id", *COUNTS, "base_failed", "kept")
+    limits = stored(host_limits(counts), "host-limits")
+    return _verdict(counts, limits).select("doc_id", *COUNTS, "base_failed", "kept")
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """``docs`` without the rejected rows, all columns kept.  The texts are
-    counted once for the hosts and once to filter, and never shuffled."""
+    counted once for the hosts and once to filter, and shuffled only if more than
+    ``SENT_HOSTS`` hosts have failures."""
     texts = id_and_text(docs, F.col(host).cast("string").alias("host"))
     counts = map_batches(
         texts, lambda b: _count_batch(b) | {"host": b["host"]}, f"host string, {_COUNT_SCHEMA}"
     )
-    habits = stored(host_habits(stored(counts, "text-counts")), "host-habits")
+    limits = stored(host_limits(stored(counts, "text-counts")), "host-limits")
     columns = [F.col(c).alias(f"document_{i}") for i, c in enumerate(docs.columns)]
     carried = docs.select(
         *columns, F.coalesce("text", F.lit("")).alias("text"), F.col(host).cast("string").alias("host")
@@ -154,7 +169,7 @@ def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
         carried, lambda b: _count_batch(b) | {c: b[c] for c in kept_names}, f"{kinds}, {_COUNT_SCHEMA}"
     )
     return (
-        _verdict(counted, habits)
+        _verdict(counted, limits)
         .where("kept")
         .select(*(F.col(f"document_{i}").alias(c) for i, c in enumerate(docs.columns)))
     )
