@@ -76,12 +76,13 @@ def without_repeated_runs(rows: set[tuple[int | None, str]], run: int) -> dict:
     for i, text in order:
         lines = text.split("\n")
         gone = set()
-        for s in range(len(lines) - run + 1):
-            key = tuple(lines[s : s + run])
-            if "".join(key).strip():
-                owner, at = first.setdefault(key, ((i, text), s))
-                if owner != (i, text) or s >= at + run:
-                    gone.update(range(s, s + run))
+        for width in range(1, run + 1):
+            for s in range(len(lines) - width + 1):
+                key = tuple(lines[s : s + width])
+                if "".join(key).strip() and (width == run or len(WORD.findall("\n".join(key))) > 50):
+                    owner, at = first.setdefault(key, ((i, text), s))
+                    if owner != (i, text) or s >= at + width:
+                        gone.update(range(s, s + width))
         out[i, text] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
     return out
 
@@ -104,6 +105,19 @@ def test_later_runs_of_lines_are_deleted(spark):
     assert all(r["n_chars"] == len(r["text"] or "") for r in result.collect())
 
 
+def test_long_passages_of_one_or_two_lines_are_deleted(spark):
+    rng = random.Random(8)
+    one, half, rest, short = (sentence(rng, n) for n in (51, 30, 21, 50))
+    texts = [
+        f"a\n{one}\nb", one, f"c\n{one}\nd\n{one}",
+        f"{half}\n{rest}", f"e\n{half}\n{rest}\nf", f"{half}\ng",
+        short, f"{short}\nh",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    result = dict(pairs(line_dedup.remove_repeated_lines(docs)))
+    assert result == dict(enumerate([texts[0], "", "c\nd", texts[3], "e\nf", *texts[5:]]))
+
+
 def without_passages(rows: list[tuple[int | None, str]], window: int = 50) -> list[tuple]:
     first: dict = {}
     for i, text in rows:
