@@ -5,8 +5,8 @@ Three kinds are always reported: values assigned to a telling name
 strings (``hex``).  Other long strings that mix letters and digits are only
 candidates.  The corpus decides: every candidate's hash is counted over the
 documents and owners that hold it.  An example from a manual turns up under
-many owners; a candidate that belongs to one owner alone looks live and is
-reported as ``owned``.
+many owners; a candidate that fewer than ``EXAMPLE_OWNERS`` hold looks live, be
+it copied once or twice, and is reported as ``owned``.
 
 Spans are code points, end exclusive.  A null text is empty; a null owner
 counts as one more owner.  Rows that repeat id and text get the same spans.
@@ -94,7 +94,7 @@ def judged_spans(docs: DataFrame, owner: str = "source") -> DataFrame:
     )
     return (
         found.join(held, "value")
-        .where((F.col("kind") < 3) | (F.col("owners") == 1))
+        .where((F.col("kind") < 3) | (F.col("owners") < EXAMPLE_OWNERS))
         .drop("value", "owner")
         .distinct()
     )
