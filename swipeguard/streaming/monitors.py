@@ -209,10 +209,13 @@ def _first_delivery(retention_ms: int | None):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
+        # One batch at a time: the deliveries of one text may not fit in memory together.
+        first = None
+        for pdf in batches:
+            if len(pdf) and (first is None or pdf["seq"].min() < first["seq"].iloc[0]):
+                first = pdf.iloc[[pdf["seq"].argmin()]].copy()
         if state.exists:
             return
-        first = pdf.loc[[pdf["seq"].idxmin()]]
         state.update((True,))
         if retention_ms is not None:
             received_ms = int(pd.Timestamp(first["received_at"].iloc[0]).timestamp() * 1000)

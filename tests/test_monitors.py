@@ -1,7 +1,10 @@
 """Streaming monitors against the same figures computed in batch."""
 
+import weakref
 from datetime import timedelta
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +48,22 @@ def test_message_dedup_keeps_first_delivery(spark, sf_odd):
     assert _rows(got, ["seq"]) == _rows(expected, ["seq"])
 
 
+def test_message_dedup_holds_one_batch_of_a_text_at_a_time():
+    given = []
+
+    def batches():
+        for start in (20, 0, 10):
+            assert sum(frame() is not None for frame in given) <= 1
+            pdf = pd.DataFrame({"seq": range(start + 5, start, -1), "received_at": pd.Timestamp(0), "value": "same"})
+            given.append(weakref.ref(pdf))
+            yield pdf
+            del pdf
+
+    state = SimpleNamespace(hasTimedOut=False, exists=False, update=lambda value: None)
+    (first,) = monitors._first_delivery(None)(("digest",), batches(), state)
+    assert first["seq"].tolist() == [1]
+
+
 def test_sessions_match_a_plain_gap_walk(spark, sf_small):
     got = monitors.stream_card_sessions(spark, sf_small)
     pays = screening.payments_of(spark, sf_small).select("card_id", "transaction_ts", "amount").toPandas()
