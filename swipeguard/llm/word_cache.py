@@ -38,20 +38,21 @@ class WordCachedEncoder:
         self.after_blank = np.zeros(self.highest_id + 1, bool)
         self.after_blank[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def encode_whole(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, nothing remembered."""
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [e.ids for e in found]
         flat = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
         ends = np.cumsum([0, *map(len, ids)]) * 4
         return [flat[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word with a blank before it.  Many words are encoded as
         one text and told apart by their blanks."""
         if not words:
             return []
         joined = ["".join(f" {w}" for w in words[k : k + 1000]) for k in range(0, len(words), 1000)]
-        flat = np.frombuffer(b"".join(self._encode(joined)), "<u4")
+        flat = np.frombuffer(b"".join(self.encode_whole(joined)), "<u4")
         starts = np.flatnonzero(self.after_blank[flat]) * 4
         data = flat.tobytes()
         ends = [*starts[1:].tolist(), len(data)]
@@ -60,14 +61,14 @@ class WordCachedEncoder:
     def _encode_some(self, texts: list[str]) -> list[bytes]:
         whole = [i for i, t in enumerate(texts) if _ODD_BLANK.search(t)]
         out: list[bytes] = [b""] * len(texts)
-        for i, ids in zip(whole, self._encode([texts[i] for i in whole]), strict=True):
+        for i, ids in zip(whole, self.encode_whole([texts[i] for i in whole]), strict=True):
             out[i] = ids
         odd = set(whole)
         rest = {i: t.split(" ") for i, t in enumerate(texts) if i not in odd}
-        firsts = self._encode([words[0] for words in rest.values()])
+        firsts = self.encode_whole([words[0] for words in rest.values()])
         wanted = set(chain.from_iterable(words[1:] for words in rest.values()))
         new = [w for w in wanted if w not in self.words]
-        self.words.update(zip(new, self._encode_words(new), strict=True))
+        self.words.update(zip(new, self.encode_words(new), strict=True))
         for (i, words), first in zip(rest.items(), firsts, strict=True):
             out[i] = first + b"".join(map(self.words.__getitem__, words[1:]))
         # Frequent words come early; once there are enough, later ones go again.
