@@ -2,8 +2,8 @@
 
 Three kinds are always reported: values assigned to a telling name
 (``assign``), access key ids (``access``) and long lower-case hexadecimal
-strings (``hex``).  Other long strings that mix letters and digits are only
-candidates.  The corpus decides: every candidate's hash is counted over the
+strings (``hex``).  Other long strings are only candidates, and only if they mix
+letters and digits without a break, which paths and UUIDs do not.  The corpus decides: every candidate's hash is counted over the
 documents and owners that hold it.  An example from a manual turns up under
 many owners; a candidate that fewer than ``EXAMPLE_OWNERS`` hold looks live, be
 it copied once or twice, and is reported as ``owned``.
@@ -29,6 +29,8 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+#: A stretch of a candidate that no path, dashed title or UUID has.
+_DENSE = re.compile(r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{16}")
 #: Texts that none of the patterns can match in fail this one.
 _ANY = r"(?i)passw|secret|token|api_?key|AKIA|[A-Za-z0-9+/_-]{20}"
 #: Base kinds, in the order in which equal starts are listed; then the added one.
@@ -48,11 +50,7 @@ def find_spans(text: str) -> list[tuple[int, int, int, int]]:
     spans += [(m.start(), 2, m.end(), m.start()) for m in _HEX.finditer(text)]
     base = list(spans)
     for m in _CANDIDATE.finditer(text):
-        if (
-            any(c.isdigit() for c in m[0])
-            and any(c.isalpha() for c in m[0])
-            and not any(s[0] < m.end() and m.start() < s[2] for s in base)
-        ):
+        if _DENSE.search(m[0]) and not any(s[0] < m.end() and m.start() < s[2] for s in base):
             spans.append((m.start(), 3, m.end(), m.start()))
     return sorted(spans)
 
@@ -177,9 +175,12 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     def count(test) -> Column:
         return F.size(F.filter("spans", test)).cast("long")
 
+    def of_kind(kind: int):
+        return lambda span: span["kind"] == kind
+
     return scan_documents(read_documents(spark, folder)).select(
         "doc_id",
-        *(count(lambda s, k=k: s["kind"] == k).alias(f"n_{name}") for k, name in enumerate(KINDS[:3])),
+        *(count(of_kind(k)).alias(f"n_{name}") for k, name in enumerate(KINDS[:3])),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         count(lambda s: s["owners"] < EXAMPLE_OWNERS).alias("n_live"),
