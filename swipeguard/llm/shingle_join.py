@@ -15,8 +15,8 @@ every document gets the smallest document id its links lead to.
   the differing shingles, so their count bounds the overlap from above.
 * What passes is settled by intersecting the sorted hashes.
 
-A tile's members are first compared with one of them only, which settles groups
-of copies without comparing all their pairs.  Tiles whose members are then still
+A tile's members are first compared with its centre only, which settles groups of
+copies without comparing all their pairs.  Tiles whose members are then still
 in different groups are compared in full, large ones in bounded parts.  Equal
 sets are joined as one.
 
@@ -143,9 +143,13 @@ def _with_row_key(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).withColumn("row_key", F.xxhash64("doc_id", "text"))
 
 
-def _one_with_all(tiles: DataFrame) -> DataFrame:
-    """Each member of a tile (node, tile, first) with the tile's first."""
-    return tiles.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+def _centre_with_all(tiles: DataFrame) -> DataFrame:
+    """Each member of a tile with the member that shares most tiles: what many
+    were copied from differs less from them than they do from each other."""
+    shared = tiles.groupBy("node").agg(F.count("*").alias("n"))
+    centre = tiles.join(shared, "node").groupBy("tile").agg(F.max(F.struct("n", "node")).alias("centre"))
+    pairs = tiles.join(centre, "tile").select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
+    return pairs.where("a != b").distinct()
 
 
 def _within_bound(pairs: DataFrame, sets: DataFrame, least: tuple[int, int]) -> DataFrame:
@@ -259,9 +263,9 @@ def similar_documents(
     )
     keyed = sets.select("node", F.explode("tiles").alias("tile"))
     shared = keyed.groupBy("tile").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    tiles = stored(keyed.join(shared.where("first != last").select("tile", "first"), "tile"), "shared-tiles")
+    tiles = stored(keyed.join(shared.where("first != last").select("tile"), "tile"), "shared-tiles")
 
-    near = stored(_within_bound(_one_with_all(tiles), sets, least), "near-pairs")
+    near = stored(_within_bound(_centre_with_all(tiles), sets, least), "near-pairs")
     links = stored(_links(near, sets, docs, shingle_words, least), "shingle-links")
     groups = stored(connected_components(links), "shingle-groups")
     more = stored(_compared_in_full(tiles, sets, groups, least, part), "near-pairs")
