@@ -43,34 +43,31 @@ from swipeguard.llm.word_cache import word_cached_encoder
 
 #: Pairs whose counts are sent to every task, at most (16 bytes each).
 SENT_PAIRS = 1_000_000
-#: Words remembered in a Python worker (about 120 MB), and how many different
+#: Words remembered in a Python worker (about 200 MB), and how many different
 #: ones are counted before their pairs are handed on.
-_WORDS = 300_000
+_WORDS = 500_000
 _ODD_BLANK = re.compile(r"^\s| (?=\s|$)")
 
 
-class Overlap(NamedTuple):
-    """The tokens of the longer list, first to last, that a token of the
-    shorter one overlaps, and whether it ends where the last of them does."""
+def overlaps(shorter: list[int], longer: list[int]) -> list[tuple[int, int, bool]]:
+    """Galloping intersection of two ascending lists with the same last end.
 
-    first: int
-    last: int
-    ends_group: bool
-
-
-def overlaps(shorter: list[int], longer: list[int]) -> list[Overlap]:
-    """Galloping intersection of two ascending lists with the same last end."""
+    For each token of the shorter list, the tokens of the longer one that it
+    overlaps, first to last, and whether it ends where the last of them does.
+    """
     found = []
     first = 0
     final = len(longer) - 1
     for end in shorter:
-        low, step = first, 1
-        while longer[min(low + step - 1, final)] < end:
-            low += step
-            step *= 2
-        last = bisect_left(longer, end, low, min(low + step, final + 1))
+        last = first
+        if longer[first] < end:
+            low, step = first + 1, 2
+            while longer[min(low + step - 1, final)] < end:
+                low += step
+                step *= 2
+            last = bisect_left(longer, end, low, min(low + step, final + 1))
         same = longer[last] == end
-        found.append(Overlap(first, last, same))
+        found.append((first, last, same))
         first = last + same
     return found
 
@@ -85,25 +82,25 @@ class Alignment(NamedTuple):
     pairs: list[int]
 
 
-def pair_code(a: int, b: int) -> int:
-    return a << 32 | b
+_NO_BRACKETS = str.maketrans("", "", "[] ")
 
 
 def align(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> Alignment:
     """Tokens of both sides with the byte offsets where they end."""
     swapped = len(ids_a) > len(ids_b)
     short, long = (ids_b, ids_a) if swapped else (ids_a, ids_b)
-    found = overlaps(ends_b, ends_a) if swapped else overlaps(ends_a, ends_b)
     pairs, groups = [], []
     from_short = from_long = 0
-    for k, (first, last, ends_group) in enumerate(found):
+    for k, (first, last, ends_group) in enumerate(overlaps(ends_b, ends_a) if swapped else overlaps(ends_a, ends_b)):
+        own = short[k]
         for other in long[first : last + 1]:
-            pairs.append(pair_code(other, short[k]) if swapped else pair_code(short[k], other))
+            pairs.append(other << 32 | own if swapped else own << 32 | other)
         if ends_group:
-            sides = [short[from_short : k + 1], long[from_long : last + 1]]
-            groups.append("|".join(",".join(map(str, side)) for side in (reversed(sides) if swapped else sides)))
+            one, other = str(short[from_short : k + 1]), str(long[from_long : last + 1])
+            groups.append(f"{other}|{one}" if swapped else f"{one}|{other}")
             from_short, from_long = k + 1, last + 1
-    return Alignment(len(ids_a), len(ids_b), len(groups), ";".join(groups), pairs)
+    written = ";".join(groups).translate(_NO_BRACKETS)
+    return Alignment(len(ids_a), len(ids_b), len(groups), written, pairs)
 
 
 def _byte_level_letters() -> dict[str, int]:
@@ -119,8 +116,9 @@ class WordAligner:
     def __init__(self, tokenizer_file: str, piece_file: str):
         self.encoder = word_cached_encoder(tokenizer_file)
         letters = _byte_level_letters()
-        vocabulary = self.encoder.tokenizer.get_vocab()
-        self.bytes_a = {i: bytes(letters.get(c, 63) for c in token) for token, i in vocabulary.items()}
+        self.bytes_a = [b""] * (self.encoder.highest_id + 1)
+        for token, i in self.encoder.tokenizer.get_vocab().items():
+            self.bytes_a[i] = bytes(letters.get(c, 63) for c in token)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         self.bytes_b = [self._piece_bytes(i) for i in range(self.pieces.get_piece_size())]
 
@@ -133,10 +131,14 @@ class WordAligner:
     def align(self, words: list[str]) -> list[Alignment | None]:
         """None for a word that a tokenizer does not give back."""
         out: list[Alignment | None] = []
-        for word, a, b in zip(words, self._encode_a(words), self.pieces.encode(words, num_threads=1), strict=True):
-            ids_a = np.frombuffer(a, "<u4").tolist()
-            tokens_a = [self.bytes_a[i] for i in ids_a]
-            tokens_b = [self.bytes_b[i] for i in b]
+        encoded = self._encode_a(words)
+        flat = np.frombuffer(b"".join(encoded), "<u4").tolist()
+        start = 0
+        for word, a, b in zip(words, encoded, self.pieces.encode(words, num_threads=1), strict=True):
+            ids_a = flat[start : start + len(a) // 4]
+            start += len(ids_a)
+            tokens_a = list(map(self.bytes_a.__getitem__, ids_a))
+            tokens_b = list(map(self.bytes_b.__getitem__, b))
             if b"".join(tokens_a) == b"".join(tokens_b) == f" {word}".encode():
                 out.append(align(ids_a, list(accumulate(map(len, tokens_a))), b, list(accumulate(map(len, tokens_b)))))
             else:
@@ -182,7 +184,7 @@ def _forget(known: dict, words: set[str]) -> None:
 
 
 def pair_counts(docs: DataFrame, tokenizer_file: str, piece_file: str) -> DataFrame:
-    """pair (see :func:`pair_code`) and how many links of the corpus hold it."""
+    """pair (A's id times 2**32, plus B's) and how many links of the corpus hold it."""
 
     def count(batches):
         known = _memory(f"pairs {tokenizer_file} {piece_file}")

@@ -89,7 +89,7 @@ def test_any_two_lists_of_ends(x, y):
     a, b = list(range(len(x))), list(range(1000, 1000 + len(y)))
     got = token_alignment.align(a, x, b, y)
     links, groups = slow_alignment(a, x, b, y)
-    assert sorted(got.pairs) == sorted(token_alignment.pair_code(*link) for link in links)
+    assert sorted(got.pairs) == sorted(i << 32 | j for i, j in links)
     assert got.groups == ";".join(groups)
 
 
