@@ -4,6 +4,9 @@ Whether a payment breaks the travel rule depends on the card's last trusted
 position, and only a genuine payment moves that position, so a verdict
 depends on the verdicts of the card's earlier payments.  No window function
 expresses that, so it is a fold over each card's payments in arrival order.
+Most cards never break the rule, though, and a window can tell which do: if no
+payment is too fast from the one before it, all are genuine.  Only the payments
+of the other cards are folded in Python.
 
 Only the payments that pass the score and limit rules reach the fold (the
 others are FRAUD whatever the position and never move it), and all other
@@ -32,12 +35,12 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from swipeguard.functions.geo import MAX_SPEED_KM_S, great_circle_km_scalar
+from swipeguard.functions.geo import MAX_SPEED_KM_S, great_circle_km, great_circle_km_scalar, speed_km_s
 from swipeguard.operators.ordered import SEGMENT, segment
 from swipeguard.session import checkpoint_root
 
@@ -134,19 +137,43 @@ def _fold_batches(batches: Iterator[pd.DataFrame], max_speed: float) -> Iterator
         yield out
 
 
+def _pair_speed(at: Column) -> Column:
+    """The speed that a payment implies from position ``at``, as ``travel_step`` has it."""
+    known = at["has"] & at["ts_s"].isNotNull() & at["postcode"].isNotNull() & F.col("postcode").isNotNull()
+    distance = great_circle_km(at["lat"], at["lon"], F.col("lat"), F.col("lon"))
+    speed = speed_km_s(distance, F.abs(F.col("ts_s") - at["ts_s"]), F.col("postcode") == at["postcode"])
+    return F.when(known, speed).otherwise(F.lit(0.0))
+
+
 def fold_in_order(rows: DataFrame, max_speed: float = MAX_SPEED_KM_S) -> DataFrame:
     """Run the recurrence over rows carrying PAYMENT_FIELDS and POSITION_FIELDS.
 
     Every (card_id, chunk) starts from the position on its rows.  Other
     columns pass through.  Adds ``genuine`` and ``speed``.
+
+    As long as every payment is genuine, each is judged from the one before
+    it.  So a chunk in which no two neighbours break the rule is settled by a
+    window, and only chunks with a break are folded in Python.
     """
+    chunk = Window.partitionBy("card_id", "chunk")
+    payment = _position_struct(F.lit(True), F.col("postcode"), F.col("ts_s"), F.col("lat"), F.col("lon"))
+    start = _position_struct(*map(F.col, POSITION_FIELDS))
+    judged = (
+        rows.withColumn("_at", F.coalesce(F.lag(payment).over(chunk.orderBy("seq")), start))
+        .withColumn("speed", _pair_speed(F.col("_at")))
+        .withColumn("_breaks", F.max(F.col("speed") > F.lit(max_speed)).over(chunk))
+    )
     schema = T.StructType(
         rows.schema.fields
         + [T.StructField("genuine", T.BooleanType(), False),
            T.StructField("speed", T.DoubleType(), False)]
     )
-    ordered = rows.repartition("card_id", "chunk").sortWithinPartitions("card_id", "chunk", "seq")
-    return ordered.mapInPandas(lambda it: _fold_batches(it, max_speed), schema)
+    settled = judged.where(~F.col("_breaks")).select(*rows.columns, F.lit(True).alias("genuine"), "speed")
+    ordered = (
+        judged.where("_breaks").select(*rows.columns)
+        .repartition("card_id", "chunk").sortWithinPartitions("card_id", "chunk", "seq")
+    )
+    return settled.unionByName(ordered.mapInPandas(lambda it: _fold_batches(it, max_speed), schema))
 
 
 def _position_struct(has, pc, ts_s, lat, lon):
