@@ -156,6 +156,16 @@ def write_ledger(spark: SparkSession, folder: str, root: str) -> str:
     return ledger_path
 
 
+# Qualified, since session views may have the same names.
+RANKING_VIEW = """
+CREATE VIEW IF NOT EXISTS {names}.last_ten_transactions AS
+SELECT card_id, member_id, amount, transaction_ts, postcode,
+       rank() OVER (PARTITION BY card_id ORDER BY transaction_ts DESC, amount DESC NULLS LAST) AS ranking
+FROM {names}.card_transactions
+WHERE status = 'GENUINE' AND transaction_ts IS NOT NULL
+"""
+
+
 # -- the same typing and ledger in plain SQL (DuckDB dialect), for checking ----
 
 # History lines typed as ``scan_history`` types them, from the raw table.
@@ -226,10 +236,10 @@ def published_tables(spark: SparkSession, folder: str, target_root: str | None =
 
     Writes both snapshots, declares ``card_transactions`` and
     ``look_up_table`` as catalog tables over them (a repeated call points
-    the same names to the new snapshots), defines the ``last_ten_transactions`` view (every genuine ledger
-    row with its recency rank) and returns that view.
+    the same names to the new snapshots) and returns the lasting view
+    ``last_ten_transactions``: every genuine ledger row with its recency rank.
+    The view is defined once and shows whatever the table holds.
     """
-    from swipeguard.operators.ranking import genuine_filter, recency_rank
     from swipeguard.plans.profile import PROFILE_COLUMNS, starting_profile
     from swipeguard.sources.snapshots import point_table
 
@@ -237,12 +247,11 @@ def published_tables(spark: SparkSession, folder: str, target_root: str | None =
     ledger_path = write_ledger(spark, folder, root)
     ledger = spark.read.parquet(ledger_path)
     profile_path = write_snapshot(starting_profile(spark, folder, ledger).select(*PROFILE_COLUMNS), root, "profile")
-    ledger_table = point_table(spark, "card_transactions", ledger_path, column_ddl(ledger))
+    point_table(spark, "card_transactions", ledger_path, column_ddl(ledger))
     point_table(spark, "look_up_table", profile_path, column_ddl(spark.read.parquet(profile_path)))
-    recency_rank(genuine_filter(ledger_table)).select(
-        "card_id", "member_id", "amount", "transaction_ts", "postcode", "ranking"
-    ).createOrReplaceTempView("last_ten_transactions")
-    return spark.table("last_ten_transactions")
+    names = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}"
+    spark.sql(RANKING_VIEW.format(names=names))
+    return spark.table(f"{names}.last_ten_transactions")
 
 
 def column_ddl(df: DataFrame) -> str:

@@ -122,13 +122,6 @@ def combined_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_union(ledger, verdicts_as_ledger_rows(verdicts))
 
 
-def ledger_union_job(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:
-    """Compact history and screened payments into one new ledger snapshot."""
-    root = target_root or checkpoint_root(spark)
-    path = write_snapshot(combined_ledger(spark, folder), root, "card_transactions")
-    return publish_table(spark, "card_transactions", path)
-
-
 def profile_position_sink(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:
     """Move profile positions after screening and write a new profile snapshot."""
     root = target_root or checkpoint_root(spark)

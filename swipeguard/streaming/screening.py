@@ -33,6 +33,7 @@ from swipeguard.operators.rules import MIN_SCORE
 from swipeguard.plans.ledger import build_ledger, history, ledger_union, verdicts_as_ledger_rows
 from swipeguard.plans.refresh import last_genuine, move_positions
 from swipeguard.plans.screening import VERDICT_COLUMNS, screen_payments
+from swipeguard.plans.stored_ledger import SCREENED, StoredLedger
 from swipeguard.sources.messages import payments_in, read_message_stream, rejects_in, stream_message_table, with_decoded_fields
 from swipeguard.sources.tables import Tables
 
@@ -92,6 +93,7 @@ def run_screening_stream(
     max_speed: float = MAX_SPEED_KM_S,
     available_now: bool = True,
     processing_time: str = "1 second",
+    ledger: StoredLedger | None = None,
 ):
     """Start the screening query; wait for it when ``available_now``.
 
@@ -100,6 +102,7 @@ def run_screening_stream(
     With ``available_now`` every message present is processed (in as many
     micro-batches as ``max_files_per_trigger`` makes) and the query stops;
     otherwise it runs on a ``processing_time`` trigger and is returned.
+    Verdicts are also merged into ``ledger``, if one is given.
     """
     messages = source
     if isinstance(source, str):
@@ -126,6 +129,9 @@ def run_screening_stream(
         judged = screen_payments(payments_in(decoded), now, postcodes, min_score=min_score, max_speed=max_speed)
         verdicts = written(VERDICTS, judged.select(*VERDICT_COLUMNS))
         decoded.unpersist()
+        if ledger is not None:
+            # Before the batch is noted: screened again after a stop, it changes nothing.
+            ledger.store(_read_folders(session, [verdicts], VERDICT_SCHEMA), SCREENED)
 
         moved = last_genuine(_read_folders(session, [verdicts], VERDICT_SCHEMA)).withColumn("batch", F.lit(batch_id).cast("long"))
         kept = done["positions"]
@@ -237,9 +243,3 @@ def message_source_copy(spark: SparkSession, folder: str) -> DataFrame:
     )
     q.awaitTermination()
     return spark.read.parquet(os.path.join(root, "out"))
-
-
-def streamed_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger after the screening stream: history plus every streamed verdict."""
-    verdicts, _ = screen_folder_as_stream(spark, folder)
-    return ledger_view(spark, folder, verdicts)
