@@ -110,7 +110,7 @@ def labelled_with_context(ledger: DataFrame, member_scores: DataFrame, postcodes
     )
     prior_n = F.coalesce(F.col("_prev.n"), F.lit(0))
     return ctx.select(
-        "row_key", "card_id", "transaction_ts", "amount", "status",
+        "row_key", "seq", "card_id", "transaction_ts", "amount", "status",
         F.coalesce(F.col("_score"), F.lit(0)).alias("score"),
         prior_n.alias("prior_n"),
         F.col("_prev.mean").alias("prior_mean"),
