@@ -10,6 +10,8 @@ table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -34,6 +36,8 @@ TOP_TERMINALS = 100
 # share below which a terminal is never reported.
 HEAVY_SHARE = 0.001
 LIGHT_SHARE = 0.0005
+# Terminals that the sketch follows at a time: counts are off by under 0.0001 of all rows.
+TRACKED_TERMINALS = 65_536
 
 
 def last_genuine(verdicts: DataFrame) -> DataFrame:
@@ -94,18 +98,23 @@ def distinct_cards_per_postcode(ledger: DataFrame, rsd: float = 0.01) -> DataFra
     )
 
 
-def heavy_terminals(ledger: DataFrame, heavy: float = HEAVY_SHARE, light: float = LIGHT_SHARE) -> DataFrame:
+def heavy_terminals(
+    ledger: DataFrame, heavy: float = HEAVY_SHARE, light: float = LIGHT_SHARE, tracked: int = TRACKED_TERMINALS
+) -> DataFrame:
     """Terminals with at least ``heavy`` of all rows, none below ``light``.
 
-    Counts are exact per terminal (partially aggregated before the shuffle,
-    so each task holds one counter per terminal it saw, spilling if need
-    be); the cut sits halfway between the two shares of the total, which is
-    summed from the checkpointed counts.
+    A frequent-items sketch counts them in one pass and in bounded memory,
+    however many terminals there are: it follows ``tracked`` of them at a time
+    and is off by at most 3.5 / ``tracked`` of all rows.  The cut sits halfway
+    between the two shares.
     """
-    counts = reliable_checkpoint(ledger.groupBy("pos_id").agg(F.count(F.lit(1)).alias("approx_n")))
-    total = counts.agg(F.sum("approx_n")).first()[0] or 0
-    cut = (heavy + light) / 2.0 * total
-    return counts.where(F.col("pos_id").isNotNull() & (F.col("approx_n") >= F.lit(cut)))
+    most = math.ceil(1 / light)
+    sketch = F.expr(f"approx_top_k(pos_id, {most}, {tracked}) FILTER (WHERE pos_id IS NOT NULL)")
+    counted = ledger.agg(F.count(F.lit(1)).alias("n"), sketch.alias("top"))
+    found = counted.select("n", F.explode("top").alias("terminal")).select(
+        "n", F.col("terminal.item").alias("pos_id"), F.col("terminal.count").alias("approx_n")
+    )
+    return found.where(F.col("approx_n") >= F.lit((heavy + light) / 2.0) * F.col("n")).drop("n")
 
 
 # -- jobs over a folder of tables ------------------------------------------------

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from swipeguard.plans.ledger import LEDGER_COLUMNS, ledger_union, published_tables
 from swipeguard.plans.ledger_reports import exposures_by_terminal, velocity_by_hour
+from swipeguard.plans.refresh import heavy_terminals
 
 START = datetime(2024, 1, 1)
 
@@ -64,3 +65,11 @@ def test_published_names_last(spark, sf_small, tmp_path):
     assert sorted(n for n in names if n.startswith(("card_transactions", "look_up"))) == ["card_transactions", "look_up_table"]
     place = spark.sql("DESCRIBE EXTENDED spark_catalog.default.look_up_table").where("col_name = 'Location'").first()[1]
     assert "/two/" in place
+
+
+def test_heavy_terminals_from_a_small_sketch(spark):
+    # 20 terminals of 500 rows among 30,000 of one row; the sketch follows far fewer than there are.
+    rows = spark.range(40_000).selectExpr("if(id < 10000, concat('busy', id % 20), concat('quiet', id)) as pos_id")
+    found = {r["pos_id"]: r["approx_n"] for r in heavy_terminals(rows, 0.01, 0.005, tracked=4096).collect()}
+    assert found.keys() == {f"busy{k}" for k in range(20)}
+    assert all(abs(n - 500) <= 3.5 / 4096 * 40_000 for n in found.values())
