@@ -7,8 +7,10 @@ split, provided that the batches arrive in ``seq`` order, and a card that
 makes up most of a micro-batch is split over tasks like any other hot card.
 
 A micro-batch writes its verdicts, its rejects and the cards it moved to new
-folders and then notes them in the progress log.  Only noted folders are ever
-read, and a micro-batch that is already noted is not screened again, so a
+folders and then notes them in the progress log, with those of all micro-batches
+before it.  Small folders are merged as they pile up and the next note names the
+merged ones, so a long-lived stream is read from few folders.  Only noted folders
+are ever read, and a micro-batch that is already noted is not screened again, so a
 stop at any point neither loses nor repeats a payment.  Restarting with the
 same output and checkpoint folders continues with positions intact; with a
 refreshed profile it picks up the new limits and scores and keeps the
@@ -33,7 +35,7 @@ from swipeguard.operators.rules import MIN_SCORE
 from swipeguard.plans.ledger import build_ledger, history, ledger_union, verdicts_as_ledger_rows
 from swipeguard.plans.refresh import last_genuine, move_positions
 from swipeguard.plans.screening import VERDICT_COLUMNS, screen_payments
-from swipeguard.plans.stored_ledger import SCREENED, StoredLedger
+from swipeguard.plans.stored_ledger import SCREENED, StoredLedger, layers_to_merge
 from swipeguard.sources.messages import payments_in, read_message_stream, rejects_in, stream_message_table, with_decoded_fields
 from swipeguard.sources.tables import Tables
 
@@ -42,7 +44,12 @@ VERDICTS = "verdicts"
 REJECTS = "rejects"
 POSITIONS = "positions"
 
-PROGRESS_SCHEMA = "batch long, verdicts string, rejects string, positions array<string>"
+# ``verdicts`` is the micro-batch's own folder; the logs name the folders of all
+# verdicts and rejects so far, with their rows.
+PROGRESS_SCHEMA = (
+    "batch long, verdicts string, positions array<string>, verdict_log array<struct<path: string, n: long>>, "
+    "reject_log array<struct<path: string, n: long>>"
+)
 VERDICT_SCHEMA = (
     "seq long, row_key string, card_id string, pos_id string, transaction_ts timestamp, member_id string, "
     "amount double, postcode string, status string, reason string"
@@ -110,7 +117,7 @@ def run_screening_stream(
     postcodes = sized(postcodes)
     _note(spark, output_dir, [])
     last = read_progress(spark, output_dir).orderBy(F.desc("batch")).first()
-    done = {"batch": last["batch"] if last else -1, "positions": last["positions"] if last else []}
+    done = last.asDict() if last else {"batch": -1, "positions": [], "verdict_log": [], "reject_log": []}
 
     def screen(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= done["batch"]:
@@ -122,6 +129,17 @@ def run_screening_stream(
             rows.write.parquet(path)
             return path
 
+        def grown(log: list, name: str, new: str, schema: str) -> list[tuple[str, int]]:
+            """The log with the new folder, small ones merged."""
+            n = _read_folders(session, [new], schema).count()
+            folders = [tuple(f) for f in log] + [(new, n)] * (n > 0)
+            small = layers_to_merge([rows for _, rows in folders])
+            if len(small) < 2:
+                return folders
+            merged = written(name, _read_folders(session, [folders[k][0] for k in small], schema))
+            rest = [folder for k, folder in enumerate(folders) if k not in small]
+            return [*rest, (merged, sum(folders[k][1] for k in small))]
+
         decoded = with_decoded_fields(batch).persist()
         rejects = written(REJECTS, rejects_in(decoded))
         earlier = _read_folders(session, done["positions"], POSITION_SCHEMA)
@@ -137,9 +155,13 @@ def run_screening_stream(
         kept = done["positions"]
         if len(kept) >= MERGE_POSITIONS_AFTER:
             moved, kept = latest_per_key(earlier.unionByName(moved), ["card_id"], "batch"), []
-        positions = [*kept, written(POSITIONS, moved)]
-        _note(session, output_dir, [(batch_id, verdicts, rejects, positions)])
-        done.update(batch=batch_id, positions=positions)
+        done.update(
+            positions=[*kept, written(POSITIONS, moved)],
+            verdict_log=grown(done["verdict_log"], VERDICTS, verdicts, VERDICT_SCHEMA),
+            reject_log=grown(done["reject_log"], REJECTS, rejects, REJECT_SCHEMA),
+        )
+        _note(session, output_dir, [(batch_id, verdicts, done["positions"], done["verdict_log"], done["reject_log"])])
+        done["batch"] = batch_id
 
     writer = messages.writeStream.foreachBatch(screen).option("checkpointLocation", checkpoint_dir)
     if not available_now:
@@ -149,17 +171,18 @@ def run_screening_stream(
     return query
 
 
-def _noted(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
-    return _read_folders(spark, [r[0] for r in read_progress(spark, output_dir).select(name).collect()], schema)
+def _logged(spark: SparkSession, output_dir: str, log: str, schema: str) -> DataFrame:
+    last = read_progress(spark, output_dir).agg(F.max_by(log, "batch")).first()[0]
+    return _read_folders(spark, [folder["path"] for folder in last or []], schema)
 
 
 def read_verdict_log(spark: SparkSession, output_dir: str) -> DataFrame:
     """The verdicts of all finished micro-batches of a screening stream."""
-    return _noted(spark, output_dir, VERDICTS, VERDICT_SCHEMA)
+    return _logged(spark, output_dir, "verdict_log", VERDICT_SCHEMA)
 
 
 def read_reject_log(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _noted(spark, output_dir, REJECTS, REJECT_SCHEMA)
+    return _logged(spark, output_dir, "reject_log", REJECT_SCHEMA)
 
 
 def ledger_view(spark: SparkSession, folder: str, verdicts: DataFrame) -> DataFrame:

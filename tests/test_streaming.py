@@ -9,6 +9,7 @@ from swipeguard.sources.tables import Tables
 from swipeguard.streaming.monitors import stream_volume_per_hour
 from swipeguard.streaming.screening import (
     message_source_copy,
+    read_progress,
     read_reject_log,
     read_verdict_log,
     run_screening_stream,
@@ -39,6 +40,8 @@ def test_stream_equals_batch_across_splits_and_a_restart(spark, request, tmp_pat
     _drop_in_order(spark, folder, drop, 5, 2, 5)
     run_screening_stream(spark, source, prof, postcodes, out, ck, max_files_per_trigger=1)
 
+    last = read_progress(spark, out).orderBy(F.desc("batch")).first()
+    assert last["batch"] == 4 and len(last["verdict_log"]) < 5
     streamed = read_verdict_log(spark, out)
     batch = screening.batch_screening(spark, folder)
     assert streamed.count() == batch.count()
