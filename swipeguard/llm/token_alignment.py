@@ -23,6 +23,7 @@ not give back byte by byte.  Repeated rows count as often as they occur.
 from __future__ import annotations
 
 import hashlib
+import operator
 import os
 import re
 import uuid
@@ -121,6 +122,8 @@ class WordAligner:
             self.bytes_a[i] = bytes(letters.get(c, 63) for c in token)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         self.bytes_b = [self._piece_bytes(i) for i in range(self.pieces.get_piece_size())]
+        #: Marks that no token of either side joins to a letter before them.
+        self.marks = {mark: self._mark(mark) for mark in ",." if not self._joins_letters(mark)}
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.pieces.id_to_piece(i)
@@ -128,6 +131,14 @@ class WordAligner:
             return bytes([int(piece[3:5], 16)])
         return piece.replace("▁", " ").encode()
 
+    def _joins_letters(self, mark: str) -> bool:
+        joined = re.compile(rf"[^\W\d_]{re.escape(mark)}")
+        return any(joined.search(token.decode(errors="ignore")) for token in (*self.bytes_a, *self.bytes_b))
+
+    def _mark(self, mark: str) -> Alignment:
+        a, b = self.bytes_a.index(mark.encode()), self.pieces.piece_to_id(mark)
+        return Alignment(1, 1, 1, f"{a}|{b}", [a << 32 | b])
+
     def align(self, words: list[str]) -> list[Alignment | None]:
         """None for a word that a tokenizer does not give back."""
         out: list[Alignment | None] = []
@@ -170,12 +181,23 @@ def _words(text: str) -> list[str]:
     return [text] if _ODD_BLANK.search(text) else text.split(" ")
 
 
-def _learn(known: dict, texts: list[list[str]], look_at) -> set[str]:
-    """Enter the new words of the texts; which of them to forget afterwards."""
-    new = list(set(chain.from_iterable(texts)).difference(known))
-    known.update(zip(new, look_at(new), strict=True))
-    room = max(0, _WORDS - (len(known) - len(new)))
-    return {word for k, word in enumerate(new) if k >= room or len(word) > 60}
+def _learn(known: dict, texts: list[list[str]], aligner: WordAligner, records, joined) -> set[str]:
+    """Enter the new words of the texts; which of them to forget afterwards.
+
+    ``records`` makes of alignments what is remembered.  A word of letters with
+    a mark behind it is ``joined`` from both.
+    """
+    new = set(chain.from_iterable(texts)).difference(known)
+    marks = dict(zip(aligner.marks, records(list(aligner.marks.values())), strict=True))
+    marked = [word for word in new if word[-1] in marks and word[:-1].isalpha()]
+    whole = new.difference(marked) | {word[:-1] for word in marked}.difference(known)
+    before = len(known)
+    known.update(zip(whole, records(aligner.align(list(whole))), strict=True))
+    for word in marked:
+        stem = known[word[:-1]]
+        known[word] = None if stem is None else joined(stem, marks[word[-1]])
+    room = max(0, _WORDS - before)
+    return {word for k, word in enumerate(chain(whole, marked)) if k >= room or len(word) > 60}
 
 
 def _forget(known: dict, words: set[str]) -> None:
@@ -190,14 +212,14 @@ def pair_counts(docs: DataFrame, tokenizer_file: str, piece_file: str) -> DataFr
         known = _memory(f"pairs {tokenizer_file} {piece_file}")
         aligner = _word_aligner(tokenizer_file, piece_file)
 
-        def look_at(words: list[str]) -> list:
-            return [None if a is None else np.array(a.pairs, np.int64).tobytes() for a in aligner.align(words)]
+        def records(found: list[Alignment | None]) -> list:
+            return [None if a is None else np.array(a.pairs, np.int64).tobytes() for a in found]
 
         codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 texts = [_words(t) for t in batch["text"].slice(start, 1000).to_pylist()]
-                forgotten = _learn(known, texts, look_at)
+                forgotten = _learn(known, texts, aligner, records, operator.add)
                 used = Counter(chain.from_iterable(texts))
                 if None in map(known.get, used):
                     used = Counter(chain.from_iterable(t for t in texts if None not in map(known.get, t)))
@@ -259,9 +281,8 @@ def align_documents(docs: DataFrame, tokenizer_file: str, piece_file: str, sent_
         aligner = _word_aligner(tokenizer_file, piece_file)
         pairs, n, is_best = frequent.value
 
-        def look_at(words: list[str]) -> list:
-            """Counts of the word to be summed, its groups and its rare pairs."""
-            found = aligner.align(words)
+        def records(found: list[Alignment | None]) -> list:
+            """Counts of each word to be summed, its groups and its rare pairs."""
             codes = np.fromiter(chain.from_iterable(a.pairs for a in found if a), np.int64)
             at = np.searchsorted(pairs, codes)
             there = at < len(pairs)
@@ -282,8 +303,12 @@ def align_documents(docs: DataFrame, tokenizer_file: str, piece_file: str, sent_
                 start = end
             return out
 
+        def joined(word: tuple, mark: tuple) -> tuple:
+            sums = map(operator.add, word[:6], mark[:6])
+            return (*sums, f"{word[6]};{mark[6]}", [*word[7], *mark[7]] if word[7] or mark[7] else ())
+
         texts = [_words(t) for t in batch["text"].to_pylist()]
-        forgotten = _learn(known, texts, look_at)
+        forgotten = _learn(known, texts, aligner, records, joined)
         names = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "rare")
         rows = []
         for words in texts:

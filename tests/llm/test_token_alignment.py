@@ -56,7 +56,8 @@ def slow_alignment(a, ends_a, b, ends_b):
 
 @pytest.mark.parametrize("sent", [token_alignment.SENT_PAIRS, 40, 0])
 def test_alignment_equals_comparing_all_byte_ranges(spark, tokens_of, sent):
-    odd = [(900, "a▁b is not given back"), (901, " leading  double \n blanks "), (902, "<|endoftext|> <s> plain"), (903, "\t")]
+    odd = [(900, "a▁b is not given back"), (901, " leading  double \n blanks "), (902, "<|endoftext|> <s> plain"), (903, "\t"),
+           (904, "Words, with marks. words with. marks, é, 1, a. . , .. b.. c▁,"), (905, "Words, with marks. é,")]
     docs = documents(spark, odd)
     found = {}
     counts: Counter = Counter()
