@@ -6,6 +6,8 @@ code generation and run on every executor without Python.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def null_marker_to_null(c) -> Column:
     return F.when(c == F.lit(NULL_MARKER), F.lit(None).cast("string")).otherwise(c)
 
 
+def ascii_lower(c) -> Column:
+    """A-Z as a-z; other letters are unchanged."""
+    return F.translate(_col(c), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def parse_decimal(c) -> Column:
     """Text trimmed of spaces, read as a finite decimal number, else null."""
     t = F.trim(_col(c))

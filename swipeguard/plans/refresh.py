@@ -141,26 +141,34 @@ def profile_position_sink(spark: SparkSession, folder: str, target_root: str | N
     return publish_table(spark, "look_up_table", path)
 
 
-def profile_refresh(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:
-    """Rebuild profiles from the combined ledger over the moved profile table.
+def screened_state(spark: SparkSession, folder: str, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """What a profile build after screening starts from: the combined ledger,
+    the moved profile table and freshly imported members and scores.
 
-    Verdicts are computed once and written; ledger, moved profile and
-    refreshed profile are all derived from that snapshot.  The member tables
-    are imported afresh before the build and published with it.
+    Verdicts are computed once and written; ledger and profile are both
+    derived from that snapshot.
     """
-    root = target_root or checkpoint_root(spark)
-    tables = Tables(spark, folder)
     history_ledger = history_ledger_once(spark, folder)
     start = reliable_checkpoint(starting_profile(spark, folder, history_ledger))
     verdicts = screen_payments(payments_of(spark, folder), start, postcodes_of(spark, folder))
     verdict_path = write_snapshot(verdicts.select(*VERDICT_COLUMNS), root, "verdicts")
     verdicts = spark.read.parquet(verdict_path)
-    ledger = ledger_union(history_ledger, verdicts_as_ledger_rows(verdicts))
-    old = move_positions(start, verdicts)
-    members, scores = profile_inputs(tables)
-    members = replace_snapshot(spark, members, root, "card_member")
-    scores = replace_snapshot(spark, scores, root, "member_score")
-    path = write_snapshot(refresh_profiles(ledger, old, members, scores), root, "look_up_table")
+    members, scores = profile_inputs(Tables(spark, folder))
+    return (
+        ledger_union(history_ledger, verdicts_as_ledger_rows(verdicts)),
+        move_positions(start, verdicts),
+        replace_snapshot(spark, members, root, "card_member"),
+        replace_snapshot(spark, scores, root, "member_score"),
+    )
+
+
+def profile_refresh(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:
+    """Rebuild profiles from the combined ledger over the moved profile table.
+
+    The member tables are imported afresh before the build and published with it.
+    """
+    root = target_root or checkpoint_root(spark)
+    path = write_snapshot(refresh_profiles(*screened_state(spark, folder, root)), root, "look_up_table")
     return publish_table(spark, "look_up_table", path)
 
 

@@ -20,6 +20,8 @@ CARD_MEMBERS = "card_members"
 MEMBER_SCORES = "member_scores"
 POSTCODE_GEO = "postcode_geo"
 LOOKUP_SNAPSHOT = "lookup_snapshot"
+MEMBER_CONTACTS = "member_contacts"
+DISPUTES = "disputes"
 
 
 FEW_SPLITS = 2
@@ -48,7 +50,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the six input tables under one folder."""
+    """Lazy accessors for the input tables under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = use_utc(spark)
@@ -80,3 +82,11 @@ class Tables:
     @property
     def lookup_snapshot(self) -> DataFrame:
         return self.read(LOOKUP_SNAPSHOT)
+
+    @property
+    def member_contacts(self) -> DataFrame:
+        return self.read(MEMBER_CONTACTS)
+
+    @property
+    def disputes(self) -> DataFrame:
+        return self.read(DISPUTES)
