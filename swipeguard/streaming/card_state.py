@@ -2,8 +2,8 @@
 
 The state holds what the rules need of a card: its limit, its score and its last
 trusted position.  It is filled from the profile table once, in the first
-micro-batch.  From then on a micro-batch reads only its own messages and the
-state of their cards, in one job, whatever the size of the profile table.
+micro-batch.  From then on a micro-batch reads its own messages, the postcodes and
+the state of the cards it names, whatever the size of the profile table.
 
 ``streaming.screening`` is the choice for large micro-batches: it splits a busy
 card over tasks and takes up a refreshed profile at a restart.  Here one task
