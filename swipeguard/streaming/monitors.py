@@ -8,6 +8,10 @@ counts update as batches arrive, nothing is ever dropped for lateness, and a
 batch never rewrites the whole result.  Session windows can merge, which
 retires an already written session, so the session monitor writes its full
 result per batch instead.
+
+Message texts have far more keys than fit in the memory of a state store.  They keep
+no state there: each micro-batch logs what it adds, and what earlier batches logged
+is read as a table.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import os
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -130,10 +134,28 @@ def run_verdict_counts(
 
 def read_verdict_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The counts so far: one finished attempt of every logged batch, summed."""
+    return read_additions(spark, out_dir).groupBy("window_start", "outcome").agg(F.sum("n").alias("n"))
+
+
+def read_additions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What all batches added: one finished attempt of each."""
     attempts = spark.read.parquet(_finished(out_dir)).groupBy("batch").agg(F.min("path").alias("path")).collect()
-    return spark.read.parquet(*[r["path"] for r in attempts]).groupBy("window_start", "outcome").agg(
-        F.sum("n").alias("n")
-    )
+    return spark.read.parquet(*[r["path"] for r in attempts])
+
+
+def run_first_deliveries(messages: DataFrame, out_dir: str, checkpoint_dir: str, *, available_now: bool = True):
+    """Log the messages of each micro-batch whose text no earlier batch had."""
+
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = first_deliveries(batch)
+        if batch_id > 0:
+            notes = spark.read.parquet(_finished(out_dir)).where(F.col("batch") < batch_id)
+            earlier = [r["path"] for r in notes.groupBy("batch").agg(F.min("path").alias("path")).collect()]
+            new = new.join(spark.read.parquet(*earlier).select("digest"), "digest", "left_anti")
+        _write_finished(new, out_dir, batch_id)
+
+    return _run(messages.writeStream.foreachBatch(keep_new).option("checkpointLocation", checkpoint_dir), available_now)
 
 
 # -- the monitors ----------------------------------------------------------------
@@ -225,6 +247,17 @@ def _first_delivery(retention_ms: int | None):
     return keep_first
 
 
+def _text_digest() -> Column:
+    """SHA-256 of the text; no bytes for a message without one."""
+    return F.coalesce(F.unhex(F.sha2("value", 256)), F.lit(b""))
+
+
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """The delivery with the smallest seq of every distinct text, with its digest."""
+    first = F.min_by(F.struct("seq", "received_at", "value"), "seq")
+    return messages.groupBy(_text_digest().alias("digest")).agg(first.alias("first")).select("digest", "first.*")
+
+
 def message_dedup(messages: DataFrame, retention: str | None = None, retention_ms: int | None = None) -> DataFrame:
     """The first delivery (smallest seq) of every distinct message text.
 
@@ -234,6 +267,7 @@ def message_dedup(messages: DataFrame, retention: str | None = None, retention_m
     as a watermark delay and ``retention_ms`` the same in milliseconds) a
     text is forgotten that long after its first delivery, bounding the
     state when redeliveries are known to come within that time.
+    For very many texts without a retention see ``run_first_deliveries``.
     """
     messages = messages.withColumn("digest", F.unhex(F.sha2("value", 256)))
     if retention is None:
@@ -305,10 +339,5 @@ def approx_daily_distinct_cards(spark: SparkSession, folder: str) -> DataFrame:
 def stream_message_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The first delivery of every distinct message text, from the message stream."""
     out, ck = _dirs(spark, "message_dedup")
-    q = (
-        message_dedup(_messages(spark, folder)).writeStream.format("parquet")
-        .option("path", out).option("checkpointLocation", ck)
-        .outputMode("append").trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(out)
+    run_first_deliveries(_messages(spark, folder), out, ck)
+    return read_additions(spark, out).select("seq", "received_at", "value")

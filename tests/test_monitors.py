@@ -1,7 +1,7 @@
 """Streaming monitors against the same figures computed in batch."""
 
 import weakref
-from datetime import timedelta
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import pandas as pd
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from swipeguard.operators.rules import outcome_of
 from swipeguard.plans import screening
-from swipeguard.sources.messages import OK, with_decoded_fields
+from swipeguard.sources.messages import OK, read_message_stream, with_decoded_fields
 from swipeguard.sources.tables import Tables
 from swipeguard.streaming import monitors
 
+NOON = datetime(2024, 1, 1, 12)
+
 
 def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
@@ -114,3 +116,20 @@ def test_only_finished_batches_count(spark, sf_small, tmp_path):
     monitors.run_complete(stream.groupBy().count(), out, str(tmp_path / "progress"))
     spark.range(1).selectExpr("id AS count").write.parquet(f"{out}/_batch=999/_attempt=zz")
     assert monitors.read_complete_log(spark, out).first()["count"] == Tables(spark, sf_small).pos_messages.count()
+
+
+def _two_files(spark, folder, rows):
+    """The rows in two files, taken one at a time; texts and cards are made up."""
+    schema = "seq long, received_at timestamp, value string"
+    for part in rows:
+        spark.createDataFrame([(seq, NOON, value) for seq, value in part], schema).coalesce(1).write.mode("append").parquet(folder)
+    return read_message_stream(spark, folder, max_files_per_trigger=1)
+
+
+def test_first_deliveries_over_several_batches(spark, tmp_path):
+    rows = [[(2, "a"), (1, "a"), (3, None), (4, "")], [(5, "a"), (6, None), (8, "b"), (7, "b")]]
+    out, progress = str(tmp_path / "out"), str(tmp_path / "progress")
+    monitors.run_first_deliveries(_two_files(spark, str(tmp_path / "in"), rows), out, progress)
+    texts = {r["value"]: r["seq"] for r in monitors.read_additions(spark, out).collect()}
+    assert texts["a"] == 1 and texts["b"] == 7 and len(texts) == 3
+    assert not (tmp_path / "progress" / "state").exists()
