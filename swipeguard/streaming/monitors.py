@@ -9,9 +9,9 @@ batch never rewrites the whole result.  Session windows can merge, which
 retires an already written session, so the session monitor writes its full
 result per batch instead.
 
-Message texts have far more keys than fit in the memory of a state store.  They keep
-no state there: each micro-batch logs what it adds, and what earlier batches logged
-is read as a table.
+Card bursts and repeated messages have far more keys than fit in the memory of a
+state store.  They keep no state there: each micro-batch logs what it adds, and
+what earlier batches logged is read as a table.
 """
 
 from __future__ import annotations
@@ -143,6 +143,15 @@ def read_additions(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(*[r["path"] for r in attempts])
 
 
+def run_minute_counts(payments: DataFrame, out_dir: str, checkpoint_dir: str, *, available_now: bool = True):
+    """Log each micro-batch's payments per card and minute."""
+
+    def count_new(batch: DataFrame, batch_id: int) -> None:
+        _write_finished(card_minutes(batch), out_dir, batch_id)
+
+    return _run(payments.writeStream.foreachBatch(count_new).option("checkpointLocation", checkpoint_dir), available_now)
+
+
 def run_first_deliveries(messages: DataFrame, out_dir: str, checkpoint_dir: str, *, available_now: bool = True):
     """Log the messages of each micro-batch whose text no earlier batch had."""
 
@@ -167,11 +176,20 @@ def verdict_counts_per_minute(verdicts: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
-def card_burst_alerts(payments: DataFrame, min_payments: int = BURST_MIN_PAYMENTS) -> DataFrame:
-    w = F.window("transaction_ts", BURST_WINDOW, BURST_SLIDE)
+def card_minutes(payments: DataFrame) -> DataFrame:
+    """Payments per card and minute; every burst window is made of whole minutes."""
+    minute = F.window("transaction_ts", BURST_SLIDE).start
+    return payments.groupBy("card_id", minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")
+    )
+
+
+def card_burst_alerts(minutes: DataFrame, min_payments: int = BURST_MIN_PAYMENTS) -> DataFrame:
+    """Windows with at least ``min_payments`` of a card, from counts per minute."""
+    w = F.window("minute", BURST_WINDOW, BURST_SLIDE)
     return (
-        payments.groupBy("card_id", w.alias("w"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+        minutes.groupBy("card_id", w.alias("w"))
+        .agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
         .where(F.col("n") >= F.lit(min_payments))
         .select(
             "card_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -314,8 +332,9 @@ def stream_verdict_counts_per_minute(spark: SparkSession, folder: str) -> DataFr
 
 def stream_card_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Cards with five or more payments in any ten-minute window, from the message stream."""
-    df = card_burst_alerts(decoded_payment_stream(_messages(spark, folder)))
-    return _update_job(spark, "burst_alerts", df, ["card_id", "window_start"])
+    out, ck = _dirs(spark, "burst_alerts")
+    run_minute_counts(decoded_payment_stream(_messages(spark, folder)), out, ck)
+    return card_burst_alerts(read_additions(spark, out))
 
 
 def stream_card_sessions(spark: SparkSession, folder: str) -> DataFrame:

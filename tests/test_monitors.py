@@ -133,3 +133,14 @@ def test_first_deliveries_over_several_batches(spark, tmp_path):
     texts = {r["value"]: r["seq"] for r in monitors.read_additions(spark, out).collect()}
     assert texts["a"] == 1 and texts["b"] == 7 and len(texts) == 3
     assert not (tmp_path / "progress" / "state").exists()
+
+
+def test_bursts_over_several_batches_keep_no_state(spark, tmp_path):
+    value = '{"card_id": "7", "pos_id": "1", "amount": 2, "transaction_dt": "01-01-2024 12:0%d:30"}'
+    rows = [[(k, value % k) for k in range(3)], [(k, value % k) for k in range(3, 5)]]
+    out, progress = str(tmp_path / "out"), str(tmp_path / "progress")
+    payments = monitors.decoded_payment_stream(_two_files(spark, str(tmp_path / "in"), rows))
+    monitors.run_minute_counts(payments, out, progress)
+    alerts = monitors.card_burst_alerts(monitors.read_additions(spark, out)).collect()
+    assert len(alerts) == 6 and {(r["n"], r["amount"]) for r in alerts} == {(5, 10.0)}
+    assert not (tmp_path / "progress" / "state").exists()
