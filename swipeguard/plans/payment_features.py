@@ -1,7 +1,10 @@
 """What each payment's card did before it, as input for fraud models.
 
-Every feature is a running count or sum.  A payment adds itself one moment after
-it was made, and takes itself away when it leaves the hour, the day or the thirty
+Cards with at most ``CALM_PAYMENTS`` payments are described by windows over the
+card's payments, in one shuffle.
+
+For busier cards every feature is a running count or sum.  A payment adds itself one
+moment after it was made, and takes itself away when it leaves the hour, the day or the thirty
 days that a feature looks back on.  So a value is the sum of all changes before
 the payment: the work grows with the number of payments, not with how many of
 them lie within a window.
@@ -22,6 +25,9 @@ from swipeguard.session import reliable_checkpoint
 
 HOUR_S, DAY_S, MONTH_S = 3600, 86_400, 30 * 86_400
 
+#: Windows add up their payments anew for each payment, which is cheap for so many.
+CALM_PAYMENTS = 1_000
+
 #: What a change holds.  Money that is taken away again is kept as a decimal, so
 #: that nothing is left over; amounts of 10**19 or more are left out of it.
 _CHANGES = {
@@ -105,7 +111,44 @@ def _sums_before(payments: DataFrame) -> DataFrame:
     )
 
 
-def features_before_payment(ledger: DataFrame) -> DataFrame:
+def _by_windows(payments: DataFrame) -> DataFrame:
+    """``payments`` with the sums before each, from windows over whole cards."""
+    by_time = Window.partitionBy("card_id").orderBy("second")
+    hour, day, month = (by_time.rangeBetween(-s, -1) for s in (HOUR_S, DAY_S, MONTH_S))
+    before = by_time.rangeBetween(Window.unboundedPreceding, -1)
+    in_day = Window.partitionBy("card_id", "day")
+    earlier_in_day = in_day.orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.partitionBy("card_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    # Amounts are added up day by day, as for busy cards, so that both round alike.
+    day_total = F.when(F.row_number().over(in_day.orderBy("second")) == 1, F.sum("amount").over(in_day))
+    days = payments.repartition("card_id").withColumn("day", F.floor(F.col("second") / DAY_S)).select(
+        "*", F.sum("amount").over(earlier_in_day).alias("own_total"), day_total.alias("day_total")
+    )
+    past_total = F.sum("day_total").over(earlier_days)
+    money = F.sum(F.col("amount").try_cast("decimal(28,9)")).over(month)
+    first_use = F.min("second").over(Window.partitionBy("card_id", "pos_id"))
+    return days.select(
+        *payments.columns,
+        F.count("*").over(hour).alias("n_1h"),
+        F.count("*").over(day).alias("n_24h"),
+        F.size(F.collect_set("postcode").over(day)).cast("bigint").alias("n_postcodes_24h"),
+        F.coalesce(money, F.lit(0)).cast(_CHANGES["amount_30d"]).alias("amount_30d"),
+        (F.coalesce("own_total", F.lit(0.0)) + F.coalesce(past_total, F.lit(0.0))).alias("total"),
+        F.count("amount").over(before).alias("n_amounts"),
+        F.max("second").over(before).alias("last_paid"),
+        F.when(F.col("pos_id").isNotNull(), first_use).alias("first_use"),
+    )
+
+
+def _by_changes(payments: DataFrame) -> DataFrame:
+    """The same from running sums of changes, for cards of any size."""
+    first_use = payments.groupBy("card_id", "pos_id").agg(F.min("second").alias("first_use"))
+    return payments.join(_sums_before(payments), ["card_id", "second"], "left").join(
+        first_use, ["card_id", "pos_id"], "left"
+    )
+
+
+def features_before_payment(ledger: DataFrame, calm_payments: int = CALM_PAYMENTS) -> DataFrame:
     """One row per ledger row; payments of the same second don't see each other.
 
     Ledger times are whole seconds.  The ledger is read several times."""
@@ -113,17 +156,16 @@ def features_before_payment(ledger: DataFrame) -> DataFrame:
         "row_key", "card_id", "pos_id", "transaction_ts", "amount", "status", "postcode",
         F.unix_seconds("transaction_ts").alias("second"),
     )
-    first_use = payments.groupBy("card_id", "pos_id").agg(F.min("second").alias("first_use"))
-    return (
-        payments.join(_sums_before(payments), ["card_id", "second"], "left")
-        .join(first_use, ["card_id", "pos_id"], "left")
-        .select(
-            "row_key", "card_id", "transaction_ts", "amount", "status", "n_1h", "n_24h", "n_postcodes_24h",
-            F.col("amount_30d").cast("double").alias("amount_30d"),
-            F.when(F.col("n_amounts") > 0, F.col("total") / F.col("n_amounts")).alias("mean_amount"),
-            (F.col("second") - F.col("last_paid")).alias("since_last_s"),
-            (F.col("first_use") == F.col("second")).alias("new_terminal"),
-        )
+    busy_cards = payments.groupBy("card_id").count().where(F.col("count") > calm_payments).select("card_id", F.lit(True).alias("busy"))
+    marked = payments.join(F.broadcast(busy_cards), "card_id", "left")
+    calm = F.col("busy").isNull() & F.col("card_id").isNotNull() & F.col("second").isNotNull()
+    summed = _by_windows(marked.where(calm).drop("busy")).unionByName(_by_changes(marked.where(~calm).drop("busy")))
+    return summed.select(
+        "row_key", "card_id", "transaction_ts", "amount", "status", "n_1h", "n_24h", "n_postcodes_24h",
+        F.col("amount_30d").cast("double").alias("amount_30d"),
+        F.when(F.col("n_amounts") > 0, F.col("total") / F.col("n_amounts")).alias("mean_amount"),
+        (F.col("second") - F.col("last_paid")).alias("since_last_s"),
+        (F.col("first_use") == F.col("second")).alias("new_terminal"),
     )
 
 

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from swipeguard.plans.ledger import ledger_from_history
-from swipeguard.plans.payment_features import PAYMENT_FEATURES_SQL, features_before_payment
+from swipeguard.plans.payment_features import CALM_PAYMENTS, PAYMENT_FEATURES_SQL, features_before_payment
 from swipeguard.session import reliable_checkpoint
 from tests.test_sql_oracles import rows_of, same_rows
 
@@ -15,12 +15,14 @@ LEDGER = "row_key string, card_id string, pos_id string, transaction_ts timestam
 
 
 def assert_as_sql(ledger):
-    got = features_before_payment(ledger).toPandas()
     con = duckdb.connect()
     con.register("ledger", ledger.toPandas())
     expected = con.execute(PAYMENT_FEATURES_SQL).df()
-    assert len(got) > 0 and sorted(got.columns) == sorted(expected.columns)
-    assert same_rows(rows_of(got, list(got.columns)), rows_of(expected, list(got.columns)))
+    # All cards by windows, some of them, none.
+    for calm_payments in (CALM_PAYMENTS, 100, 0):
+        got = features_before_payment(ledger, calm_payments).toPandas()
+        assert len(got) > 0 and sorted(got.columns) == sorted(expected.columns)
+        assert same_rows(rows_of(got, list(got.columns)), rows_of(expected, list(got.columns)))
 
 
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
