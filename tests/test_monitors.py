@@ -131,7 +131,7 @@ def test_first_deliveries_over_several_batches(spark, tmp_path):
     out, progress = str(tmp_path / "out"), str(tmp_path / "progress")
     monitors.run_first_deliveries(_two_files(spark, str(tmp_path / "in"), rows), out, progress)
     texts = {r["value"]: r["seq"] for r in monitors.read_additions(spark, out).collect()}
-    assert texts["a"] == 1 and texts["b"] == 7 and len(texts) == 3
+    assert texts == {"a": 1, None: 3, "": 4, "b": 7}
     assert not (tmp_path / "progress" / "state").exists()
 
 
