@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from swipeguard.operators import lookups
 from swipeguard.plans import ledger as ledger_plans
 from swipeguard.plans import profile, screening
 from swipeguard.plans.refresh import move_positions
@@ -166,3 +167,14 @@ def test_stateless_rules_differ_only_where_state_moved(spark, cases_folder):
     differing = {s for s in batch if batch[s] != cascade[s]}
     assert differing
     assert all(batch[s] == "speed" or cascade[s] == "speed" for s in differing)
+
+
+def test_one_lookup_adds_what_both_lookups_add(spark):
+    payments = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B"), (4, "C")], "seq long, card_id string")
+    stored = spark.createDataFrame(
+        [("A", 90.0, 300, "A0001", T0), ("B", None, None, None, None)],
+        "card_id string, ucl double, score int, postcode string, transaction_ts timestamp",
+    )
+    both = lookups.enrich_last_position(lookups.enrich_thresholds(payments, stored), stored)
+    once = lookups.enrich_from_profile(payments, stored).select(*both.columns)
+    assert sorted(once.collect()) == sorted(both.collect())
