@@ -36,6 +36,7 @@ from swipeguard.operators.ordered import (
 from swipeguard.operators.ranking import RECENT_DEPTH, is_genuine
 from swipeguard.operators.rules import GENUINE, MIN_SCORE, REASON_SCORE, REASON_SPEED, REASON_UCL
 from swipeguard.plans.ledger import HISTORY_AND_LEDGER_CTES, build_ledger, history
+from swipeguard.session import reliable_checkpoint
 from swipeguard.sources.history import FRAUD
 from swipeguard.sources.members import scan_member_scores
 from swipeguard.sources.postcodes import load_postcodes
@@ -73,7 +74,7 @@ def labelled_with_context(ledger: DataFrame, member_scores: DataFrame, postcodes
     deviation of the ``depth`` preceding GENUINE amounts (``prior_n`` of
     them), and the speed from the preceding GENUINE row's position.
     """
-    rows = ledger.where(F.col("transaction_ts").isNotNull() & F.col("status").isin(GENUINE, FRAUD))
+    rows = ledger.where(F.col("transaction_ts").isNotNull() & F.col("status").isin(GENUINE, FRAUD)).drop("pos_id")
     genuine = is_genuine()
     # Statistics of the genuine sequence up to and including each genuine row.
     g = rows.where(genuine).select("row_key", "card_id", "transaction_ts", "seq", "amount", "postcode")
@@ -161,9 +162,9 @@ def sweep(ctx: DataFrame, sigmas_grid=SWEEP_SIGMAS, speed_grid=SWEEP_MAX_SPEEDS)
 
 def _context(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
-    return labelled_with_context(
-        build_ledger(history(tables)), tables.member_scores, load_postcodes(tables.postcode_geo)
-    )
+    # Stored, since both the genuine rows and all labelled rows are read from it.
+    ledger = reliable_checkpoint(build_ledger(history(tables)))
+    return labelled_with_context(ledger, tables.member_scores, load_postcodes(tables.postcode_geo))
 
 
 def rolling_ucl_history(spark: SparkSession, folder: str) -> DataFrame:
