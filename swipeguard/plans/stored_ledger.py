@@ -35,8 +35,8 @@ HISTORY, SCREENED = 0, 1
 
 LEDGER_VIEW = """
 CREATE VIEW IF NOT EXISTS {name} AS
-SELECT row_key, latest.* FROM (
-  SELECT row_key, max_by(struct({values}), struct(turn, seq)) AS latest FROM {name}_layers GROUP BY row_key
+SELECT row_key, {latest} FROM (
+  SELECT row_key, max(struct(turn, seq, {values})) AS latest FROM {name}_layers GROUP BY row_key
 )
 """
 
@@ -81,8 +81,9 @@ class StoredLedger:
             f"CREATE TABLE IF NOT EXISTS {self.name}_layers ({_COLUMNS}, layer string) "
             f"USING parquet PARTITIONED BY (layer) LOCATION '{self.root}/{self.name}-layers'"
         )
-        values = ", ".join(c for c in LEDGER_COLUMNS if c != "row_key")
-        self.spark.sql(LEDGER_VIEW.format(name=self.name, values=values))
+        latest = ", ".join(f"latest.{c}" for c in LEDGER_COLUMNS if c != "row_key")
+        values = ", ".join(c for c in LEDGER_COLUMNS if c not in ("row_key", "seq"))
+        self.spark.sql(LEDGER_VIEW.format(name=self.name, latest=latest, values=values))
         self.spark.sql(RANKING_VIEW.format(name=self.name, genuine=GENUINE))
         return self
 
@@ -98,27 +99,35 @@ class StoredLedger:
         names = [row["partition"].partition("=")[2] for row in found]
         return {name: int(name.partition("-")[0]) for name in names}
 
-    def store(self, rows: DataFrame, turn: int) -> None:
-        """Merge ledger rows by ``row_key``; storing them again changes nothing."""
-        self._add(rows.select(*LEDGER_COLUMNS, F.lit(turn).alias("turn")))
+    def store(self, rows: DataFrame, turn: int) -> DataFrame:
+        """Merge ledger rows by ``row_key``; storing them again changes nothing.
+
+        Returns ``rows`` as they were stored."""
+        stored = self._add(rows.select(*LEDGER_COLUMNS, F.lit(turn).alias("turn")))
         layers = self.layers()
         names = list(layers)
         self.merge([names[k] for k in layers_to_merge(list(layers.values()))])
+        return stored.select(*LEDGER_COLUMNS)
+
+    def merge(self, names: list[str] | None = None) -> DataFrame | None:
+        """Replace the named layers, or all, by one with the latest write of each key.
 
-    def merge(self, names: list[str] | None = None) -> None:
-        """Replace the named layers, or all, by one with the latest write of each key."""
+        Returns the rows of that layer, or None if there was nothing to merge."""
         names = list(self.layers()) if names is None else names
         if len(names) < 2:
-            return
+            return None
         together = self.spark.table(f"{self.name}_layers").where(F.col("layer").isin(names)).drop("layer")
-        order = F.struct("turn", "seq")
-        self._add(latest_per_key(together.withColumn("_write", order), ["row_key"], "_write").drop("_write"))
+        write = together.withColumn("_write", F.struct("turn", "seq")).drop("turn", "seq")
+        merged = self._add(latest_per_key(write, ["row_key"], "_write").select("*", "_write.*").drop("_write"))
         for name in names:
             self.spark.sql(f"ALTER TABLE {self.name}_layers DROP IF EXISTS PARTITION (layer='{name}')")
+        return merged.select(*LEDGER_COLUMNS)
 
-    def _add(self, rows: DataFrame) -> None:
+    def _add(self, rows: DataFrame) -> DataFrame:
         path = write_snapshot(rows, self.root, f"{self.name}-layer")
-        n = self.spark.read.parquet(path).count()
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        n = stored.count()
         if n:
             layer = f"{n}-{path.rpartition('-')[2]}"
             self.spark.sql(f"ALTER TABLE {self.name}_layers ADD PARTITION (layer='{layer}') LOCATION '{path}'")
+        return stored

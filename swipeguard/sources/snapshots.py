@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swipeguard.session import STORED
+
 
 def snapshot_path(root: str, name: str) -> str:
     return os.path.join(root, name, f"snapshot-{uuid.uuid4().hex[:16]}")
@@ -21,7 +23,7 @@ def snapshot_path(root: str, name: str) -> str:
 def write_snapshot(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new snapshot folder under ``root/name`` and return it."""
     path = snapshot_path(root, name)
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**STORED)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -24,14 +24,17 @@ def new_ledger(spark: SparkSession) -> StoredLedger:
     return StoredLedger(spark, new_run_dir(spark, "stored_ledger"), f"card_ledger_{uuid.uuid4().hex[:8]}").publish()
 
 
-def load_history(spark: SparkSession, folder: str, ledger: StoredLedger) -> None:
-    ledger.store(build_ledger(history(Tables(spark, folder))), HISTORY)
+def load_history(spark: SparkSession, folder: str, ledger: StoredLedger) -> DataFrame:
+    """Store the history ledger; its rows as stored."""
+    return ledger.store(build_ledger(history(Tables(spark, folder))), HISTORY)
 
 
-def screen_into(spark: SparkSession, folder: str, ledger: StoredLedger) -> None:
-    """Screen the message table as a stream; each micro-batch joins the ledger."""
+def screen_into(spark: SparkSession, folder: str, ledger: StoredLedger, loaded: DataFrame) -> None:
+    """Screen the message table as a stream; each micro-batch joins the ledger.
+
+    Profiles are built from ``loaded``, the history ledger."""
     root = new_run_dir(spark, "screening_into_ledger")
-    profile = profile_upsert(spark, folder, target_root=root)
+    profile = profile_upsert(spark, folder, target_root=root, ledger=loaded)
     postcodes = postcode_table_load(spark, folder, target_root=root)
     run_screening_stream(
         spark, stream_message_table(spark, folder), profile, postcodes,
@@ -42,27 +45,31 @@ def screen_into(spark: SparkSession, folder: str, ledger: StoredLedger) -> None:
 def ledger_union_job(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the history load and every micro-batch of the screening stream into one ledger snapshot."""
     ledger = new_ledger(spark)
-    load_history(spark, folder, ledger)
-    screen_into(spark, folder, ledger)
-    ledger.merge()
+    screen_into(spark, folder, ledger, load_history(spark, folder, ledger))
+    merged = ledger.merge()
+    if merged is not None:
+        merged.createOrReplaceTempView("card_transactions")
+        return merged
     return publish_table(spark, "card_transactions", write_snapshot(ledger.rows(), ledger.root, "card_transactions"))
 
 
 def streamed_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The stored ledger after a history load and the screening stream."""
     ledger = new_ledger(spark)
-    load_history(spark, folder, ledger)
-    screen_into(spark, folder, ledger)
+    screen_into(spark, folder, ledger, load_history(spark, folder, ledger))
     return ledger.rows()
 
 
 def live_ranking_view(spark: SparkSession, folder: str) -> DataFrame:
     """What the ranking view shows after the history load (reading 1) and after the screening stream (reading 2)."""
     ledger = new_ledger(spark)
-    readings = []
-    for number, load in enumerate((load_history, screen_into), start=1):
-        load(spark, folder, ledger)
+
+    def reading(number: int) -> DataFrame:
         shown = ledger.ranking().withColumn("reading", F.lit(number))
-        readings.append(spark.read.parquet(write_snapshot(shown, ledger.root, "readings")))
+        return spark.read.parquet(write_snapshot(shown, ledger.root, "readings"))
+
+    loaded = load_history(spark, folder, ledger)
+    first = reading(1)
+    screen_into(spark, folder, ledger, loaded)
     columns = ["reading", "row_key", "card_id", "member_id", "amount", "transaction_ts", "postcode", "ranking"]
-    return readings[0].union(readings[1]).select(*columns)
+    return first.union(reading(2)).select(*columns)

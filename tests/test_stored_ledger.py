@@ -86,8 +86,10 @@ def test_stop_between_merging_and_dropping_layers(spark, tmp_path, monkeypatch):
         pass
     monkeypatch.undo()
     assert layers < set(ledger.layers()) and shown(ledger) == before
-    ledger.merge()
+    merged = ledger.merge()
     assert len(ledger.layers()) == 1 and shown(ledger) == before
+    assert merged.exceptAll(ledger.rows()).isEmpty() and merged.count() == len(before)
+    assert ledger.merge() is None
 
 
 def test_readings_of_the_ranking_view_equal_batch_results(spark, sf_small):
