@@ -77,24 +77,23 @@ def labelled_with_context(ledger: DataFrame, member_scores: DataFrame, postcodes
     rows = ledger.where(F.col("transaction_ts").isNotNull() & F.col("status").isin(GENUINE, FRAUD)).drop("pos_id")
     genuine = is_genuine()
     # Statistics of the genuine sequence up to and including each genuine row.
-    g = rows.where(genuine).select("row_key", "card_id", "transaction_ts", "seq", "amount", "postcode")
-    g = with_lookback(segment(g, "card_id", ascending(ORDER)), "card_id", ORDER, depth - 1)
+    g = with_lookback(segment(rows.where(genuine), "card_id", ascending(ORDER)), "card_id", ORDER, depth - 1)
     g_frame = segment_window("card_id", ascending(ORDER)).rowsBetween(-(depth - 1), 0)
     g_stats = g.select(
-        "row_key", CONTEXT,
-        F.struct(
-            F.count("amount").over(g_frame).alias("n"),
-            F.avg("amount").over(g_frame).alias("mean"),
-            F.stddev_pop("amount").over(g_frame).alias("std"),
-            F.col("postcode").alias("postcode"),
-            F.col("transaction_ts").alias("ts"),
-        ).alias("_after"),
+        *rows.columns, CONTEXT,
+        F.count("amount").over(g_frame).alias("_n"),
+        F.avg("amount").over(g_frame).alias("_mean"),
+        F.stddev_pop("amount").over(g_frame).alias("_std"),
     ).where(~F.col(CONTEXT)).drop(CONTEXT)
-    with_after = rows.join(g_stats, "row_key", "left")
+    with_stats = g_stats.unionByName(rows.where(~genuine), allowMissingColumns=True)
     # The last genuine row strictly before each row, in (time, seq) order.
+    after = F.when(genuine, F.struct(
+        F.col("_n").alias("n"), F.col("_mean").alias("mean"), F.col("_std").alias("std"),
+        F.col("postcode").alias("postcode"), F.col("transaction_ts").alias("ts"),
+    ))
     ctx = running_before(
-        segment(with_after, "card_id", ascending(ORDER)), "card_id", ORDER, F.col("_after"), "last", "_prev"
-    ).drop(SEGMENT)
+        segment(with_stats, "card_id", ascending(ORDER)), "card_id", ORDER, after, "last", "_prev"
+    ).drop(SEGMENT, "_n", "_mean", "_std")
     scores = scan_member_scores(member_scores).groupBy("member_id").agg(F.min("score").alias("_score"))
     ctx = ctx.join(scores, "member_id", "left")
     postcodes = sized(postcodes)

@@ -8,6 +8,7 @@ profile table and K8 is unknown.
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from swipeguard.plans import backtest, geography, intake, ledger, profile, recent, refresh, screening
 from swipeguard.plans import verdict_reports as verdicts
@@ -123,3 +124,16 @@ def _plain(value):
 def test_report(spark, folder, report, columns, rows):
     got = [tuple(_plain(v) for v in r) for r in report(spark, folder).select(*columns).collect()]
     assert sorted(got, key=repr) == sorted(rows, key=repr)
+
+
+def test_labelled_rows_keep_their_own_statistics_when_keys_repeat(spark):
+    """Statistics stay with the row they were made for; no lookup by key doubles it."""
+    ledger = spark.createDataFrame(
+        [("k", "C", "P", 100, "M", 10.0, "A0001", "GENUINE", 1), ("k", "C", "P", 200, "M", 30.0, "A0001", "GENUINE", 2),
+         ("k", "C", "P", 300, "M", 50.0, "A0001", "FRAUD", 3), ("k", "C", "P", 400, "M", 70.0, "A0001", "GENUINE", 4)],
+        "row_key string, card_id string, pos_id string, at long, member_id string, amount double, postcode string, status string, seq long",
+    ).withColumn("transaction_ts", F.timestamp_seconds("at")).drop("at")
+    scores = spark.createDataFrame([("M", 500)], "member_id string, score int")
+    places = spark.createDataFrame([("A0001", 0.0, 0.0)], "postcode string, lat double, lon double")
+    known = backtest.labelled_with_context(ledger, scores, places).orderBy("seq").collect()
+    assert [(r["seq"], r["prior_n"], r["prior_mean"]) for r in known] == [(1, 0, None), (2, 1, 10.0), (3, 2, 20.0), (4, 2, 20.0)]
