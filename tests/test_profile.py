@@ -116,3 +116,20 @@ def test_refresh_imports_members_afresh_and_keeps_every_card(spark, sf_small, tm
     refreshed = profile_refresh(spark, sf_small, str(tmp_path)).select("card_id")
     assert spark.table("card_member").count() == Tables(spark, sf_small).card_members.count()
     assert starting_profile(spark, sf_small).select("card_id").exceptAll(refreshed).count() == 0
+
+
+def test_new_profiles_are_built_once_when_applied(spark):
+    columns = ", ".join(f"{c} string" for c in profile.PROFILE_COLUMNS)
+    width = len(profile.PROFILE_COLUMNS) - 1
+    old = spark.createDataFrame([(c, *["old"] * width) for c in ("a", "b", "b", "c")], columns)
+    built = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            built.add(len(batch))
+            yield batch
+
+    new = spark.createDataFrame([(c, *["new"] * width) for c in ("c", "d")], columns).mapInPandas(count, columns)
+    applied = profile.upsert_profiles(old, new).collect()
+    assert sorted((r["card_id"], r["ucl"]) for r in applied) == [("a", "old"), ("b", "old"), ("b", "old"), ("c", "new"), ("d", "new")]
+    assert built.value == 2
