@@ -40,12 +40,18 @@ SELECT row_key, {latest} FROM (
 )
 """
 
+# Reads the layers itself, so that only the columns it shows are moved.
 RANKING_VIEW = """
 CREATE VIEW IF NOT EXISTS {name}_ranking AS
-SELECT row_key, card_id, member_id, amount, transaction_ts, postcode,
-       rank() OVER (PARTITION BY card_id ORDER BY transaction_ts DESC, amount DESC NULLS LAST) AS ranking
-FROM {name}
-WHERE status = '{genuine}' AND transaction_ts IS NOT NULL
+SELECT row_key, latest.card_id, latest.member_id, latest.amount, latest.transaction_ts, latest.postcode,
+       rank() OVER (PARTITION BY latest.card_id ORDER BY latest.transaction_ts DESC, latest.amount DESC NULLS LAST)
+         AS ranking
+FROM (
+  SELECT row_key, max(struct(turn, seq, card_id, transaction_ts, member_id, amount, postcode,
+                             status = '{genuine}' AS genuine)) AS latest
+  FROM {name}_layers GROUP BY row_key
+)
+WHERE latest.genuine AND latest.transaction_ts IS NOT NULL
 """
 
 _COLUMNS = (

@@ -65,11 +65,11 @@ def live_ranking_view(spark: SparkSession, folder: str) -> DataFrame:
     ledger = new_ledger(spark)
 
     def reading(number: int) -> DataFrame:
-        shown = ledger.ranking().withColumn("reading", F.lit(number))
-        return spark.read.parquet(write_snapshot(shown, ledger.root, "readings"))
+        return ledger.ranking().withColumn("reading", F.lit(number))
 
     loaded = load_history(spark, folder, ledger)
-    first = reading(1)
+    # Stored, since the view goes on to show later loads.
+    first = spark.read.parquet(write_snapshot(reading(1), ledger.root, "readings"))
     screen_into(spark, folder, ledger, loaded)
     columns = ["reading", "row_key", "card_id", "member_id", "amount", "transaction_ts", "postcode", "ranking"]
     return first.union(reading(2)).select(*columns)
