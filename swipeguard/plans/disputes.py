@@ -23,6 +23,8 @@ from swipeguard.sources.tables import Tables
 POSTING_DAYS = 3
 #: Amounts closer than this are the same.
 SAME_AMOUNT = 0.005
+#: Different short hashes of ledger keys: so many at most are sent to every task.
+KEY_HASHES = 1 << 22
 
 
 def confirmed_disputes(disputes: DataFrame) -> DataFrame:
@@ -62,10 +64,20 @@ def match_disputes(confirmed: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def mark_disputed(ledger: DataFrame, matches: DataFrame) -> DataFrame:
-    """The ledger with status FRAUD in every matched row."""
+    """The ledger with status FRAUD in every matched row.
+
+    Few rows are disputed.  The others are told by a short hash of their key, of
+    which every task gets those in question, and are not moved for the join.
+    """
     disputed = matches.where("row_key IS NOT NULL").select("row_key", F.lit(FRAUD).alias("_fraud")).distinct()
+    short = F.pmod(F.xxhash64("row_key"), F.lit(KEY_HASHES)).alias("_hash")
+    hashes = F.broadcast(disputed.select(short).distinct())
+    hashed = ledger.select(*LEDGER_COLUMNS, short)
     status = F.coalesce("_fraud", "status").alias("status")
-    return ledger.join(disputed, "row_key", "left").select(*[status if c == "status" else c for c in LEDGER_COLUMNS])
+    marked = hashed.join(hashes, "_hash", "left_semi").join(disputed, "row_key", "left")
+    return hashed.join(hashes, "_hash", "left_anti").select(*LEDGER_COLUMNS).unionByName(
+        marked.select(*[status if c == "status" else c for c in LEDGER_COLUMNS])
+    )
 
 
 def dispute_corrections(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:

@@ -56,6 +56,22 @@ def test_matching(spark):
     assert len(status) == 7 and {k for k, s in status.items() if s == "FRAUD"} == {"k1", "edge", "early"}
 
 
+def test_only_rows_in_question_move_to_be_marked(spark, tmp_path):
+    rows = spark.range(5000).selectExpr(
+        "concat('k', id) AS row_key", "'a' AS card_id", "'p' AS pos_id", "timestamp_seconds(id) AS transaction_ts",
+        "'m' AS member_id", "1D AS amount", "'z' AS postcode", "'GENUINE' AS status", "id AS seq",
+    )
+    rows.write.parquet(str(tmp_path / "ledger"))
+    stored = spark.read.parquet(str(tmp_path / "ledger"))
+    matches = spark.createDataFrame([("k7",), ("k7",), (None,), ("k4999",)], "row_key string")
+    corrected = mark_disputed(stored, matches)
+    assert corrected.count() == 5000
+    assert {r["row_key"] for r in corrected.where("status = 'FRAUD'").collect()} == {"k7", "k4999"}
+    # Rows that no dispute can mean are read, filtered and handed on in one stage.
+    plan = corrected._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "rightHint=(strategy=broadcast)" in plan
+
+
 def test_ledger_and_profiles_follow_the_disputes(spark, sf_small, tmp_path):
     cases = dispute_corrections(spark, sf_small, str(tmp_path))
     matched = cases.where("row_key IS NOT NULL")
